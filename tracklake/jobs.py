@@ -158,3 +158,183 @@ def enforce_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unledgered_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads whose records have no ledger row."""
     return quality.unledgered_loads(_raw(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+# --- wide recordings -------------------------------------------------------
+
+
+def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, "wide_lines")
+
+
+def read_wide_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four track fields of every wide data line."""
+    from tracklake.operators import wide
+
+    return wide.read_wide_tracks(_wide(spark, tables_dir))
+
+
+def read_wide_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sample part of every wide data line as a list of texts."""
+    from tracklake.operators import wide
+
+    return wide.read_wide_tail(_wide(spark, tables_dir))
+
+
+def max_row_width(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wide file, the widest tail and its number of sample slots."""
+    from tracklake.operators import wide
+
+    return wide.max_row_width(_wide(spark, tables_dir))
+
+
+def pad_ragged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tails padded with NULLs to their file's widest tail."""
+    from tracklake.operators import wide
+
+    return wide.pad_ragged(_wide(spark, tables_dir))
+
+
+def unpivot_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tails cut into six-field samples keyed by track id."""
+    from tracklake.operators import wide
+
+    return wide.unpivot_samples(_wide(spark, tables_dir))
+
+
+def drop_all_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples without those whose six measurements are all NULL."""
+    from tracklake.operators import wide
+
+    return wide.drop_all_null_rows(wide.unpivot_samples(_wide(spark, tables_dir)))
+
+
+def drop_all_zero_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples without all-NULL and all-zero measurements."""
+    from tracklake.operators import wide
+
+    return wide.drop_all_zero_rows(wide.drop_all_null_rows(wide.unpivot_samples(_wide(spark, tables_dir))))
+
+
+def wide_file_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wide file: vehicles, kept samples, mean speeds, longest elapsed time."""
+    from tracklake.operators import wide
+
+    return wide.wide_file_metrics(_wide(spark, tables_dir))
+
+
+def wide_to_narrow_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Narrow observation rows from wide recordings."""
+    from tracklake.operators import wide
+
+    return wide.wide_to_narrow_records(_wide(spark, tables_dir))
+
+
+def reshape_wide_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the track table and the long sample table of the wide recordings
+    and return the stored samples."""
+    from tracklake.operators import wide
+    from tracklake.session import work_dir
+    from tracklake.sources import wide_store
+
+    lines = _wide(spark, tables_dir)
+    out = work_dir(spark, "wide")
+    wide_store.append_tracks(wide.tracks_table(lines), f"{out}/tracks")
+    wide_store.write_samples(
+        wide.reshape_samples(lines), f"{out}/samples", cluster=("source_file", "track_id", "line_number")
+    )
+    return wide_store.read_samples(spark, f"{out}/samples")
+
+
+def write_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the wide track rows to a new track table and read it back."""
+    from tracklake.operators import wide
+    from tracklake.session import work_dir
+    from tracklake.sources import wide_store
+
+    path = f"{work_dir(spark, 'tracks')}/tracks"
+    wide_store.append_tracks(wide.read_wide_tracks(_wide(spark, tables_dir)), path)
+    return wide_store.read_tracks(spark, path)
+
+
+def write_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned samples as one clustered table and read it back."""
+    from tracklake.operators import wide
+    from tracklake.session import work_dir
+    from tracklake.sources import wide_store
+
+    path = f"{work_dir(spark, 'samples')}/samples"
+    wide_store.write_samples(wide.reshape_samples(_wide(spark, tables_dir)), path)
+    return wide_store.read_samples(spark, path)
+
+
+# --- report documents ------------------------------------------------------
+
+
+def _docs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.read_table(spark, tables_dir, "dashboards"), tables.read_table(spark, tables_dir, "saved_queries")
+
+
+def extract_reference_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dashboard, the saved-query ids its widgets show."""
+    from tracklake.operators import documents
+
+    return documents.reference_ids(_docs(spark, tables_dir)[0])
+
+
+def distinct_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct saved-query ids of the chosen dashboards."""
+    from tracklake.operators import documents
+
+    return documents.distinct_references(_docs(spark, tables_dir)[0])
+
+
+def select_referenced_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved queries referred to by chosen dashboards; a missing one fails."""
+    from tracklake.operators import documents
+
+    return documents.select_referenced(*_docs(spark, tables_dir))
+
+
+def find_dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Widgets referring to saved queries that do not exist."""
+    from tracklake.operators import documents
+
+    return documents.dangling_references(*_docs(spark, tables_dir))
+
+
+def redact_secret_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with secret-named keys removed at any depth."""
+    from tracklake.operators import documents
+
+    return documents.redact(documents.all_documents(*_docs(spark, tables_dir)))
+
+
+def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as canonical compact JSON."""
+    from tracklake.operators import documents
+
+    return documents.canonical(documents.all_documents(*_docs(spark, tables_dir)))
+
+
+def export_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported ids: dashboards in text order, queries in numeric order."""
+    from tracklake.operators import documents
+
+    return documents.manifest(_docs(spark, tables_dir)[0])
+
+
+def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export chosen dashboards and their queries, redacted, with a manifest;
+    return the written documents read back."""
+    from tracklake.operators import documents
+    from tracklake.session import work_dir
+
+    dashboards, saved = _docs(spark, tables_dir)
+    if documents.chosen_dashboards(dashboards).limit(1).count() == 0:
+        raise documents.ExportError("no dashboard is chosen for export")
+    out = work_dir(spark, "export")
+    documents.write_export(documents.export_set(dashboards, saved), documents.manifest(dashboards), out)
+    return spark.read.schema("doc_id string, body string, kind string").json(f"{out}/documents").select(
+        "kind", "doc_id", "body"
+    )
