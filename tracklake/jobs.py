@@ -338,3 +338,42 @@ def export_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("doc_id string, body string, kind string").json(f"{out}/documents").select(
         "kind", "doc_id", "body"
     )
+
+
+# --- landing listing -------------------------------------------------------
+
+
+def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing_files table as a listing (path, size, modification time)."""
+    return tables.read_table(spark, tables_dir, "landing_files").select("source_path", "byte_size", "modified_at")
+
+
+def discover_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load request, the landing files its pattern matches, in load order."""
+    from tracklake.sources import landing
+
+    return landing.match_requests(tables.read_table(spark, tables_dir, "load_requests"), _listing(spark, tables_dir))
+
+
+def skip_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested files whose (base name, run) is not yet in the ledger."""
+    from pyspark.sql import functions as F
+
+    from tracklake.sources import landing
+
+    requests = tables.read_table(spark, tables_dir, "load_requests")
+    pairs = landing.match_requests(requests, _listing(spark, tables_dir)).filter(F.col("position") > 0)
+    with_run = pairs.join(requests.select("request_id", "run_identifier"), "request_id")
+    return with_run.join(
+        _ledger(spark, tables_dir).select("source_file", "run_identifier"),
+        ["source_file", "run_identifier"],
+        "left_anti",
+    ).select("request_id", "source_path", "source_file")
+
+
+def to_dataset_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's configured date text as a date; unset forms are NULL."""
+    from tracklake.functions.casts import strict_date
+
+    requests = tables.read_table(spark, tables_dir, "load_requests")
+    return requests.select("request_id", strict_date(requests.dataset_date).alias("dataset_date"))
