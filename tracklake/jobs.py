@@ -377,3 +377,44 @@ def to_dataset_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     requests = tables.read_table(spark, tables_dir, "load_requests")
     return requests.select("request_id", strict_date(requests.dataset_date).alias("dataset_date"))
+
+
+# --- raw layer and views ---------------------------------------------------
+
+
+def read_raw_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the raw records partitioned by run and file into a new raw layer
+    and read them back with the declared schema."""
+    from tracklake.plans import warehouse
+    from tracklake.session import work_dir
+    from tracklake.sources import raw_layer
+
+    root = work_dir(spark, "raw-layer")
+    warehouse.seed_tables(_raw(spark, tables_dir), _ledger(spark, tables_dir), root)
+    return raw_layer.read_records(spark, root)
+
+
+def append_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append a ledger row for every stored load that lacks one; return the
+    rows appended."""
+    from tracklake.session import work_dir
+    from tracklake.sources import raw_layer
+
+    root = work_dir(spark, "ledger")
+    raw_layer.append_ledger(_ledger(spark, tables_dir), root)
+    before = raw_layer.read_ledger(spark, root)
+    missing = raw_layer.missing_ledger_rows(_raw(spark, tables_dir), before).checkpoint()
+    raw_layer.append_ledger(missing, root)
+    return missing
+
+
+def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the staging and mart views over a raw layer holding the input
+    tables, and count the rows each view returns."""
+    from tracklake.plans import warehouse
+    from tracklake.session import work_dir
+
+    root = work_dir(spark, "views")
+    warehouse.seed_tables(_raw(spark, tables_dir), _ledger(spark, tables_dir), root)
+    warehouse.publish_views(spark, root)
+    return warehouse.view_row_counts(spark)
