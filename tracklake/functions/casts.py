@@ -57,15 +57,15 @@ def strict_decimal(col: Column, what: str = "value") -> Column:
 def strict_timestamp_ntz(col: Column, what: str = "time") -> Column:
     """Read a written date and time as ``timestamp_ntz``, ignoring any offset.
 
-    NULL or '' give NULL; text without a leading YYYY-MM-DD date fails.
+    NULL or '' give NULL; text without a leading YYYY-MM-DD date fails.  One
+    match cuts the date and the optional time of day off the text; a date
+    alone is midnight.
     """
     text = blank_to_null(col)
-    day = F.regexp_extract(text, TIMESTAMP_PATTERN, 1)
-    clock = F.regexp_extract(text, TIMESTAMP_PATTERN, 2)
-    stamp = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
+    stamp = F.regexp_extract(text, TIMESTAMP_PATTERN, 0)
     return (
         F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(day != "", stamp.cast("timestamp_ntz"))
+        .when(stamp != "", stamp.cast("timestamp_ntz"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"invalid timestamp in {what}: '"), text, F.lit("'"))).cast(
                 "timestamp_ntz"

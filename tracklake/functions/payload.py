@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 PAYLOAD_MAP = "map<string,string>"
 
@@ -17,6 +18,18 @@ def payload_map(raw_payload: Column) -> Column:
     return F.from_json(raw_payload, PAYLOAD_MAP)
 
 
+def payload_struct(raw_payload: Column, keys: list[str]) -> Column:
+    """Parse only the payload fields ``keys`` into a struct of texts.
+
+    The parser skips every other field instead of building a map of all of
+    them, which is several times cheaper per record.  Field names match
+    exactly (case and spaces count), and absent keys, JSON nulls and
+    unparsable payloads give NULL, as with :func:`payload_map`.
+    """
+    schema = StructType([StructField(key, StringType()) for key in keys])
+    return F.from_json(raw_payload, schema)
+
+
 def payload_field(payload: Column, key: str) -> Column:
     """Top-level field ``key`` (exact text, case and spaces count) as text."""
     return payload.getItem(key)

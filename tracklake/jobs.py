@@ -127,7 +127,7 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     models = _models(spark, tables_dir)
     live = quality.null_counts(models, quality.LIVE_RULES)
-    lines = tables.read_table(spark, tables_dir, "wide_lines")
+    lines = tables.wide_lines(spark, tables_dir)
     legacy = quality.null_counts(
         {"tracks": wide.read_wide_tracks(lines), "samples": wide.unpivot_samples(lines)},
         quality.LEGACY_RULES,
@@ -164,7 +164,7 @@ def unledgered_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_table(spark, tables_dir, "wide_lines")
+    return tables.wide_lines(spark, tables_dir)
 
 
 def read_wide_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:

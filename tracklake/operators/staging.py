@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.casts import blank_to_null, strict_decimal, strict_timestamp_ntz
-from tracklake.functions.payload import payload_field, payload_map
+from tracklake.functions.payload import payload_field, payload_struct
 
 PAYLOAD_MEASURES = [
     ("latitude", "lat"),
@@ -26,7 +26,8 @@ PAYLOAD_MEASURES = [
 
 def stg_trajectory_records(raw: DataFrame) -> DataFrame:
     """Typed 17-column staging view of the raw records."""
-    parsed = raw.withColumn("_payload", payload_map(F.col("raw_payload")))
+    keys = [key for _, key in PAYLOAD_MEASURES] + ["time"]
+    parsed = raw.withColumn("_payload", payload_struct(F.col("raw_payload"), keys))
     measures = [
         strict_decimal(payload_field(F.col("_payload"), key), key).alias(name)
         for name, key in PAYLOAD_MEASURES
@@ -60,7 +61,7 @@ def payload_fields(raw: DataFrame) -> DataFrame:
     """
     from tracklake.schemas import STANDARD_FIELDS
 
-    parsed = raw.withColumn("_payload", payload_map(F.col("raw_payload")))
+    parsed = raw.withColumn("_payload", payload_struct(F.col("raw_payload"), list(STANDARD_FIELDS)))
     return parsed.select(
         "source_file",
         "run_identifier",
@@ -72,7 +73,7 @@ def payload_fields(raw: DataFrame) -> DataFrame:
 def numeric_texts(raw: DataFrame) -> DataFrame:
     """Distinct (field, text) of the five payload measurements with their strict
     decimal value; a non-number fails the query."""
-    parsed = raw.select(payload_map(F.col("raw_payload")).alias("p"))
+    parsed = raw.select(payload_struct(F.col("raw_payload"), [k for _, k in PAYLOAD_MEASURES]).alias("p"))
     stacked = parsed.select(
         F.explode(
             F.array(*[F.struct(F.lit(k).alias("field_name"), F.col("p")[k].alias("text")) for _, k in PAYLOAD_MEASURES])
@@ -84,6 +85,6 @@ def numeric_texts(raw: DataFrame) -> DataFrame:
 
 def time_texts(raw: DataFrame) -> DataFrame:
     """Distinct payload time texts with their zoneless timestamp."""
-    texts = raw.select(payload_map(F.col("raw_payload"))["time"].alias("text"))
+    texts = raw.select(payload_struct(F.col("raw_payload"), ["time"])["time"].alias("text"))
     distinct = texts.filter(F.col("text").isNotNull() & (F.col("text") != "")).distinct()
     return distinct.select("text", strict_timestamp_ntz(F.col("text")).alias("observed_at"))
