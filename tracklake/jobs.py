@@ -116,9 +116,9 @@ def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from tracklake.session import work_dir
 
-    models = _models(spark, tables_dir)
-    quality.store_failures(quality.failing_rows(models, quality.LIVE_RULES), work_dir(spark, "failures"))
-    return model_plans.live_check_results(models)
+    path = work_dir(spark, "failures")
+    quality.store_failures(quality.failing_rows(_models(spark, tables_dir), quality.LIVE_RULES), path)
+    return quality.with_passed(quality.failure_counts(quality.read_stored_failures(spark, path), quality.LIVE_RULES))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

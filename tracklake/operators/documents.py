@@ -16,8 +16,11 @@ from tracklake.operators.ordering import positions
 
 def reference_ids(dashboards: DataFrame) -> DataFrame:
     """One row per dashboard and distinct referenced query id."""
+    # explode_outer: a plain explode lets Spark infer a "has widgets" filter
+    # that parses every body once more; the NULL row it gives a dashboard
+    # without widgets is dropped with the NULL ids.
     refs = dashboards.select(
-        F.col("doc_id").alias("parent_id"), F.explode(docfn.widget_query_ids(F.col("body"))).alias("query_id")
+        F.col("doc_id").alias("parent_id"), F.explode_outer(docfn.widget_query_ids(F.col("body"))).alias("query_id")
     )
     return refs.filter(F.col("query_id").isNotNull()).distinct()
 

@@ -112,7 +112,12 @@ def _exploded(lines: DataFrame, with_track: bool) -> DataFrame:
     with_tail = d.select(*cols, _tail(f).alias("tail"))
     strided = with_tail.select(*names, *_sample_arrays(F.col("tail")))
     zipped = strided.select(*names, F.arrays_zip(*[F.col(c) for c in SAMPLE_FIELDS]).alias("groups"))
-    exploded = zipped.select(*names, F.posexplode("groups").alias("sample_index", "g"))
+    # The outer form keeps Spark from inferring a "groups is not empty" filter
+    # from the generator and pushing it, with the whole split of the line, below
+    # the scan's exchange; the one NULL row it gives an empty tail is dropped.
+    exploded = zipped.select(*names, F.posexplode_outer("groups").alias("sample_index", "g")).filter(
+        F.col("sample_index").isNotNull()
+    )
     return exploded.select(*names, "sample_index", *[F.col("g")[c].alias(c) for c in SAMPLE_FIELDS])
 
 
