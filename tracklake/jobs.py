@@ -160,6 +160,20 @@ def unledgered_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unledgered_loads(_raw(spark, tables_dir), _ledger(spark, tables_dir))
 
 
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ledger row beside the records stored for its load, with lateness."""
+    from tracklake.operators import audit
+
+    return audit.load_history(_raw(spark, tables_dir), _ledger(spark, tables_dir))
+
+
+def late_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area: loads and those that arrived more than a day after their date."""
+    from tracklake.operators import audit
+
+    return audit.late_loads(load_history(spark, tables_dir))
+
+
 # --- wide recordings -------------------------------------------------------
 
 
