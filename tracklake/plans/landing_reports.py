@@ -39,9 +39,9 @@ class LandingRead:
             landing.base_name(F.col("source_path")).endswith(".csv")
         )
         self.files = files
-        paths = [r.source_path for r in files.filter(F.col("byte_size") > 0).select("source_path").collect()]
-        lines = landing.read_lines(spark, landing_root, paths).join(files.select(*landing.FILE), "source_path")
-        rows, facts = landing.parse_files(lines)
+        # One row per (file, delimiter): file metadata, not records.
+        pairs = [(r.source_path, r.delimiter) for r in files.filter(F.col("byte_size") > 0).select(*landing.FILE).collect()]
+        rows, facts = landing.parse_files(landing.read_file_lines(spark, landing_root, pairs))
         self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -156,6 +156,34 @@ def read_lines(spark: SparkSession, root: str, source_paths: list[str]) -> DataF
     )
 
 
+def read_file_lines(spark: SparkSession, root: str, files: list[tuple[str, str | None]]) -> DataFrame:
+    """Physical lines of each (source_path, delimiter) pair: the FILE columns,
+    _split, _mono and line.
+
+    The files of one delimiter are read by one scan that carries the delimiter
+    as a literal, so the lines never meet the per-file table in a join, which
+    would shuffle or broadcast every line.  A file read with two delimiters is
+    scanned twice.
+    """
+    by_delimiter: dict[str | None, list[str]] = {}
+    for path, delimiter in files:
+        by_delimiter.setdefault(delimiter, []).append(path)
+    scans = [
+        read_lines(spark, root, sorted(set(paths))).select(
+            "source_path", F.lit(delimiter).cast("string").alias("delimiter"), "_split", "_mono", "line"
+        )
+        for delimiter, paths in sorted(by_delimiter.items(), key=lambda kv: (kv[0] is None, kv[0] or ""))
+    ]
+    if not scans:
+        return spark.createDataFrame(
+            [], "source_path string, delimiter string, _split bigint, _mono bigint, line string"
+        )
+    out = scans[0]
+    for scan in scans[1:]:
+        out = out.unionByName(scan)
+    return out
+
+
 def _abs_path(root: str) -> str:
     if "://" in root:
         return "/" + root.split("://", 1)[1].split("/", 1)[1]
