@@ -32,9 +32,9 @@ from tracklake.llm.shingles import mixed, shingle_set
 from tracklake.llm.storage import small, stored
 from tracklake.session import work_dir
 
-PIVOT_PASSES = 2
+PIVOT_PASSES = 3
 _BATCH_SHINGLES = 500_000
-_PROFILE = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<int>, signatures array<bigint>"
+_PROFILE = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<tinyint>, signatures array<bigint>"
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -113,7 +113,7 @@ def _profiler(words: int, percent: int):
 def _profiles(ids: list, sets: list[np.ndarray], percent: int) -> pa.RecordBatch:
     owner, found = signatures(sets, percent)
     ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(sets)))].astype(np.int32)
-    sketches = np.array([sketch(s) for s in sets], np.int32)
+    sketches = np.array([sketch(s) for s in sets], np.int8)
     widths = np.arange(len(sets) + 1, dtype=np.int32) * sketches.shape[1]
     return pa.RecordBatch.from_arrays(
         [

@@ -16,7 +16,7 @@ import numpy as np
 
 from tracklake.llm.shingles import mixed
 
-SKETCH_BITS = 5
+SKETCH_BITS = 7
 
 
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,9 +48,11 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
 
 
 def sketch(values: np.ndarray) -> np.ndarray:
-    """How many of a set's shingles fall below each node of the tree's fifth level.
+    """How many of a set's shingles fall below each node of the tree's seventh level.
 
     The sum of differences of two sketches is a lower bound of the number of
-    shingles that only one of the two sets has.
+    shingles that only one of the two sets has.  It stays one where counts end
+    at 127, the largest that a byte holds.
     """
-    return np.bincount((values >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS)
+    counts = np.bincount((values >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS)
+    return np.minimum(counts, 127).astype(np.int8)
