@@ -36,7 +36,9 @@ class ChunkTable(dict):
     def __missing__(self, chunk: str) -> list[int]:
         if len(self) >= TABLE_CHUNKS:  # bounds the memory; later uses segment the word again
             self.clear()
-        ids = self[chunk] = self.processor.encode(chunk[1:])  # the library puts the first mark back
+        # The library puts the first mark back, but makes nothing of an empty text.
+        ids = self.processor.encode(chunk[1:]) if len(chunk) > 1 else [self.processor.piece_to_id(MARK)]
+        self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
