@@ -11,16 +11,16 @@ from tracklake.operators import documents
 
 # Made-up documents: the key values are invented placeholders, not secrets.
 PARENT = {
-    "id": 42,
-    "name": "Traffic",
-    "api_key": "parent-key",
+    "id": 31,
+    "name": "Night shift",
+    "api_key": "board-value",
     "is_archived": False,
     "widgets": [
-        {"visualization": {"query": {"id": 7, "api_key": "child-key"}}},
+        {"visualization": {"query": {"id": 8, "api_key": "widget-value"}}},
         {"visualization": None},
         {"text": "note"},
         {"visualization": {"query": None}},
-        {"visualization": {"query": {"id": 7}}},
+        {"visualization": {"query": {"id": 8}}},
         {"visualization": {"query": {"id": 10}}},
         {"visualization": {"query": {"id": 0}}},
     ],
@@ -28,14 +28,14 @@ PARENT = {
 }
 ARCHIVED = {"id": 10, "is_archived": True, "widgets": [{"visualization": {"query": {"id": 99}}}]}
 CHILDREN = {
-    "7": {"id": 7, "name": "q7", "query": "select 1", "api_key": "q-key"},
+    "8": {"id": 8, "name": "q8", "query": "select 1", "api_key": "q-key"},
     "10": {"id": 10, "name": "q10", "secret": {"nested": 1}},
     "0": {"id": 0, "name": "q0"},
 }
 
 
 def _frames(spark):
-    parents = spark.createDataFrame([("42", json.dumps(PARENT)), ("10", json.dumps(ARCHIVED))], "doc_id string, body string")
+    parents = spark.createDataFrame([("31", json.dumps(PARENT)), ("10", json.dumps(ARCHIVED))], "doc_id string, body string")
     children = spark.createDataFrame([(k, json.dumps(v)) for k, v in CHILDREN.items()], "doc_id string, body string")
     return parents, children
 
@@ -53,14 +53,14 @@ def _keys(value):
 def test_reference_ids(spark):
     parents, _ = _frames(spark)
     got = sorted(tuple(r) for r in documents.reference_ids(parents).collect())
-    assert got == [("10", "99"), ("42", "0"), ("42", "10"), ("42", "7")]
-    assert sorted(r.query_id for r in documents.distinct_references(parents).collect()) == ["0", "10", "7"]
+    assert got == [("10", "99"), ("31", "0"), ("31", "10"), ("31", "8")]
+    assert sorted(r.query_id for r in documents.distinct_references(parents).collect()) == ["0", "10", "8"]
 
 
 def test_dangling_and_missing_children(spark):
     parents, children = _frames(spark)
     assert [tuple(r) for r in documents.dangling_references(parents, children).collect()] == [("10", "99", True)]
-    assert sorted(r.doc_id for r in documents.select_referenced(parents, children).collect()) == ["0", "10", "7"]
+    assert sorted(r.doc_id for r in documents.select_referenced(parents, children).collect()) == ["0", "10", "8"]
     with pytest.raises(Exception, match="10"):
         documents.select_referenced(parents, children.filter("doc_id != '10'")).collect()
 
@@ -85,10 +85,10 @@ def test_canonical_json(spark):
 def test_manifest_orders(spark):
     parents, _ = _frames(spark)
     more = parents.unionByName(
-        spark.createDataFrame([("7", json.dumps({"id": 7, "is_archived": False, "widgets": []}))], "doc_id string, body string")
+        spark.createDataFrame([("8", json.dumps({"id": 8, "is_archived": False, "widgets": []}))], "doc_id string, body string")
     )
     got = [(r.kind, r.position, r.doc_id) for r in documents.manifest(more).orderBy("kind", "position").collect()]
-    assert got == [("dashboards", 1, "42"), ("dashboards", 2, "7"), ("queries", 1, "0"), ("queries", 2, "7"), ("queries", 3, "10")]
+    assert got == [("dashboards", 1, "31"), ("dashboards", 2, "8"), ("queries", 1, "0"), ("queries", 2, "8"), ("queries", 3, "10")]
 
 
 def test_export_writes_redacted_documents(spark, tmp_path):
@@ -96,6 +96,6 @@ def test_export_writes_redacted_documents(spark, tmp_path):
     exported = documents.export_set(parents, children)
     documents.write_export(exported, documents.manifest(parents), str(tmp_path))
     back = spark.read.json(str(tmp_path / "documents")).collect()
-    assert sorted((r.kind, r.doc_id) for r in back) == [("dashboard", "42"), ("query", "0"), ("query", "10"), ("query", "7")]
+    assert sorted((r.kind, r.doc_id) for r in back) == [("dashboard", "31"), ("query", "0"), ("query", "10"), ("query", "8")]
     text = " ".join(r.body for r in back)
-    assert "parent-key" not in text and "child-key" not in text and "q-key" not in text
+    assert "board-value" not in text and "widget-value" not in text and "q-key" not in text

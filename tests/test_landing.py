@@ -15,7 +15,7 @@ from tracklake.plans import landing_reports
 from tracklake.plans import load as load_plan
 from tracklake.sources import landing, raw_layer
 
-GOOD = FIELDS + "\n1;car;12.5;35.0;9.01;38.76;34.5;0.1;0.2;2026-01-01T00:00:00\n2;truck;18.0;28.2;9.02;38.77;29.1;0.1;0.2;2026-01-01T00:00:01"
+GOOD = FIELDS + "\n41;taxi;903.25;22.5;8.97;38.71;19.5;0.02;0.05;2025-11-04T06:15:00\n57;minibus;77.5;40.5;8.99;38.72;38.25;0.04;0.01;2025-11-04T06:15:30"
 
 # Made-up files exercising the dialect: quoted delimiters, doubled quotes, a
 # quoted line break, blank lines, short and trailing-empty rows, a header with
@@ -114,23 +114,23 @@ def _load(spark, files, requests, root=None):
 
 
 def test_second_load_of_same_file_and_run_is_skipped(spark):
-    req = requests_frame(spark, [(1, "d", "*.csv", "2026-01-01", "bole", "run-001", ";", dt.datetime(2026, 1, 1))])
-    wh, records, summary, _ = _load(spark, {"d/trajectory.csv": GOOD}, req)
+    req = requests_frame(spark, [(1, "d", "*.csv", "2026-01-01", "harbour", "early", ";", dt.datetime(2026, 1, 1))])
+    wh, records, summary, _ = _load(spark, {"d/hub_7.csv": GOOD}, req)
     assert records.count() == 2
     assert [(r.status, r.row_count) for r in summary.collect()] == [("loaded", 2)]
     landing_root = tempfile.mkdtemp(prefix="landing-")
-    write_landing(landing_root, {"d/trajectory.csv": GOOD})
+    write_landing(landing_root, {"d/hub_7.csv": GOOD})
     _, summary2 = load_plan.load_trajectory_files(spark, landing_root, wh, req)
     assert [(r.status, r.row_count) for r in summary2.collect()] == [("skipped", 0)]
     assert raw_layer.read_records(spark, wh).count() == 2
     ledger = raw_layer.read_ledger(spark, wh).collect()
     assert [(r.source_file, r.run_identifier, str(r.dataset_date), r.area, r.row_count) for r in ledger] == [
-        ("trajectory.csv", "run-001", "2026-01-01", "bole", 2)
+        ("hub_7.csv", "early", "2026-01-01", "harbour", 2)
     ]
 
 
 def test_bad_file_stops_request_after_earlier_files(spark):
-    bad = GOOD.replace("35.0", "fast")
+    bad = GOOD.replace("22.5", "fast")
     files = {"d/a.csv": GOOD, "d/b.csv": bad, "d/c.csv": GOOD, "e/c.csv": GOOD}
     req = requests_frame(
         spark,
@@ -154,7 +154,7 @@ def test_bad_file_stops_request_after_earlier_files(spark):
 
 
 def test_file_loaded_by_earlier_request_unblocks_later_one(spark):
-    bad = GOOD.replace("35.0", "fast")
+    bad = GOOD.replace("22.5", "fast")
     files = {"x/b.csv": GOOD, "y/a.csv": GOOD, "y/b.csv": bad, "y/c.csv": GOOD}
     req = requests_frame(
         spark,
@@ -189,3 +189,35 @@ def test_glob_matches_case_and_classes(spark):
     req = requests_frame(spark, [(1, "d/", "a[0-9].csv", None, None, "r", ";", dt.datetime(2026, 1, 1))])
     got = [(r.source_file, r.position) for r in landing.match_requests(req, listing).collect()]
     assert got == [("a1.csv", 1)]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "name", "fits"),
+    [
+        ("a[*]csv", "a*csv", True), ("a[*]csv", "a.csv", False), ("a[.csv", "a[.csv", True), ("[!a-c]?.csv", "dx.csv", True),
+        ("[!a-c]?.csv", "bx.csv", False), ("*.csv", "a+b(1).csv", True), ("a+b(1).*", "aab1.csv", False), ("[]]", "]", True),
+    ],
+)
+def test_globs_on_base_names(spark, pattern, name, fits):
+    from pyspark.sql import functions as F
+
+    row = spark.createDataFrame([(pattern, name)], "pattern string, name string")
+    assert row.select(F.rlike(F.col("name"), landing.glob_regex(F.col("pattern")))).first()[0] is fits
+
+
+def test_a_chain_of_70_dependent_requests_settles(spark):
+    # Request k stops at a bad file that only request k - 1 could have loaded before it.
+    rows = [(1, "r", "f001.csv", 1, None)]
+    for k in range(2, 71):
+        rows += [(k, "r", f"f{k - 1:03}.csv", 1, "bad_value"), (k, "r", f"f{k:03}.csv", 2, None)]
+    files = spark.createDataFrame(rows, "request_id int, run_identifier string, source_file string, position int, reason string")
+    files = files.selectExpr("*", "request_id AS _order", "false AS in_ledger", "1 AS data_rows")
+    statuses = load_plan.sequence_requests(spark, files).groupBy("status").count().collect()
+    assert {r["status"]: r["count"] for r in statuses} == {"loaded": 70, "skipped": 69}
+
+
+def test_files_in_the_ledger_are_not_opened(spark):
+    req = requests_frame(spark, [(1, "d", "*.csv", None, None, "r", ";", dt.datetime(2026, 1, 1))])
+    wh, _, _, root = _load(spark, {"d/a.csv": GOOD}, req)
+    plan = load_plan.LoadPlan(spark, root, req, raw_layer.read_ledger(spark, wh))
+    assert plan.keys.count() == 0 and [r.status for r in plan.statuses().collect()] == ["skipped"]

@@ -15,12 +15,12 @@ from tracklake.sql import statement
 
 def _two_row_tables(spark):
     rows = [
-        raw_row("trajectory.csv", "run-001", 1, record("1", "car", "35.0", "34.5", "2026-01-01T00:00:00", "12.5"),
-                dt.date(2026, 1, 1), "bole"),
-        raw_row("trajectory.csv", "run-001", 2, record("2", "truck", "28.2", "29.1", "2026-01-01T00:00:01", "18.0"),
-                dt.date(2026, 1, 1), "bole"),
+        raw_row("hub_7.csv", "early", 1, record("41", "taxi", "22.5", "19.5", "2025-11-04T06:15:00", "903.25"),
+                dt.date(2025, 11, 4), "harbour"),
+        raw_row("hub_7.csv", "early", 2, record("57", "minibus", "40.5", "38.5", "2025-11-04T06:15:30", "77.5"),
+                dt.date(2025, 11, 4), "harbour"),
     ]
-    ledger = [("trajectory.csv", "run-001", dt.date(2026, 1, 1), "bole", 2, dt.datetime(2026, 1, 2, tzinfo=UTC))]
+    ledger = [("hub_7.csv", "early", dt.date(2025, 11, 4), "harbour", 2, dt.datetime(2026, 1, 2, tzinfo=UTC))]
     return raw_frame(spark, rows), ledger_frame(spark, ledger)
 
 
@@ -28,19 +28,19 @@ def test_run_mart_of_two_row_file(spark):
     raw, ledger = _two_row_tables(spark)
     row = marts.fct_trajectory_runs(staging.stg_trajectory_records(raw), ledger).collect()[0]
     assert row.trajectory_record_count == 2 and row.vehicle_count == 2
-    assert row.average_track_speed == pytest.approx(31.6)
-    assert row.average_observed_speed == pytest.approx(31.8)
-    assert row.first_observed_at == dt.datetime(2026, 1, 1, 0, 0, 0)
-    assert row.last_observed_at == dt.datetime(2026, 1, 1, 0, 0, 1)
+    assert row.average_track_speed == pytest.approx(31.5)
+    assert row.average_observed_speed == pytest.approx(29.0)
+    assert row.first_observed_at == dt.datetime(2025, 11, 4, 6, 15, 0)
+    assert row.last_observed_at == dt.datetime(2025, 11, 4, 6, 15, 30)
     assert row.metadata_row_count == 2
 
 
 def test_type_mart_of_two_row_file(spark):
     raw, _ = _two_row_tables(spark)
     got = {r.vehicle_type: r for r in marts.vehicle_type_metrics(staging.stg_trajectory_records(raw)).collect()}
-    assert (got["car"].trajectory_record_count, got["car"].vehicle_count) == (1, 1)
-    assert got["truck"].average_track_speed == pytest.approx(28.2)
-    assert got["truck"].average_observed_speed == pytest.approx(29.1)
+    assert (got["taxi"].trajectory_record_count, got["taxi"].vehicle_count) == (1, 1)
+    assert got["minibus"].average_track_speed == pytest.approx(40.5)
+    assert got["minibus"].average_observed_speed == pytest.approx(38.5)
 
 
 def test_track_speed_weighs_rows_and_vehicles_count_once(spark):

@@ -63,3 +63,12 @@ def test_duplicate_keys_and_check_counts(spark, small_dir):
     assert dups.filter("copies < 2").count() == 0
     checks = jobs.check_not_null(spark, small_dir).collect()
     assert len(checks) == 31 and {r.severity for r in checks} == {"error"}
+
+
+def test_bad_payload_text_does_not_hide_a_missing_ledger_row(spark):
+    from tracklake.plans import models
+
+    rows = [raw_row("a.csv", "r", 1, record("1", "car", "10", "fast", "0.04"))]
+    tables = models.build_models(raw_frame(spark, rows), ledger_frame(spark, []))
+    found = quality.failing_rows(tables, quality.LIVE_RULES).select("table_name", "column_name").collect()
+    assert [tuple(r) for r in found] == [("fct_trajectory_runs", "metadata_row_count")]

@@ -100,3 +100,20 @@ def test_jdbc_targets_and_rejection():
     assert lite.jdbc_url == "jdbc:sqlite://tmp/w.db" and lite.ledger_table == "raw_load_metadata"
     with pytest.raises(jdbc.UnsupportedDatabase):
         jdbc.target_for("mysql://db/warehouse")
+
+
+def test_jdbc_parts_cover_every_row_number_once():
+    assert jdbc.part_predicates(2) == ["row_number % 2 = 0 OR row_number IS NULL", "row_number % 2 = 1"]
+
+
+def test_positions_are_gapless_with_and_without_exchange_reuse(spark):
+    from pyspark.sql import functions as F
+
+    from tracklake.operators.ordering import positions
+
+    rows = spark.range(40_000).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("other"))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        found = positions(rows, [], [F.col("key")]).agg(F.min("position"), F.max("position"), F.count_distinct("position"))
+        assert tuple(found.first()) == (1, 40_000, 40_000)
+    spark.conf.unset("spark.sql.exchange.reuse")

@@ -20,9 +20,12 @@ optional exponent.  ``NaN``, ``inf`` and blank text do not match."""
 FLOAT_SPECIAL_PATTERN = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
 """Non-finite spellings that a float parser accepts in addition to numbers."""
 
-TIMESTAMP_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
-"""A written date, then optionally 'T' or a space and a time of day.  Anything
-after the time (an offset such as +03:00 or Z) is ignored, not applied."""
+TIMESTAMP_PATTERN = (
+    r"^\s*(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(?:\s*(?:Z|[+-]\d{2}(?::?\d{2})?))?)?\s*$"
+)
+"""A written date, then optionally 'T' or a space, a time of day and an offset
+such as +03:00 or Z.  The offset is ignored, not applied; other text after the
+date is an error."""
 
 TIMESTAMP_FULL_PATTERN = (
     r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
@@ -42,6 +45,20 @@ def is_number_text(col: Column) -> Column:
     return col.rlike(NUMBER_PATTERN)
 
 
+def lenient_decimal(col: Column) -> Column:
+    """Read text as ``decimal(24,9)``; text that is no number gives NULL."""
+    return F.when(is_number_text(col), F.trim(col).try_cast(DEC))
+
+
+def lenient_timestamp_ntz(col: Column) -> Column:
+    """Read a written date and time as strict reading does; other text gives NULL."""
+    return F.when(col.rlike(TIMESTAMP_PATTERN), _stamp(col).try_cast("timestamp_ntz"))
+
+
+def _stamp(text: Column) -> Column:
+    return F.regexp_replace(text, TIMESTAMP_PATTERN, "$1 $2")
+
+
 def strict_decimal(col: Column, what: str = "value") -> Column:
     """Read text as ``decimal(24,9)``; NULL or '' give NULL, other non-numbers fail."""
     text = blank_to_null(col)
@@ -57,15 +74,13 @@ def strict_decimal(col: Column, what: str = "value") -> Column:
 def strict_timestamp_ntz(col: Column, what: str = "time") -> Column:
     """Read a written date and time as ``timestamp_ntz``, ignoring any offset.
 
-    NULL or '' give NULL; text without a leading YYYY-MM-DD date fails.  One
-    match cuts the date and the optional time of day off the text; a date
+    NULL or '' give NULL; text that is not a date-time as a whole fails.  A date
     alone is midnight.
     """
     text = blank_to_null(col)
-    stamp = F.regexp_extract(text, TIMESTAMP_PATTERN, 0)
     return (
         F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(stamp != "", stamp.cast("timestamp_ntz"))
+        .when(text.rlike(TIMESTAMP_PATTERN), _stamp(text).cast("timestamp_ntz"))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"invalid timestamp in {what}: '"), text, F.lit("'"))).cast(
                 "timestamp_ntz"

@@ -43,15 +43,10 @@ def select_referenced(dashboards: DataFrame, saved_queries: DataFrame) -> DataFr
     """
     ids = distinct_references(dashboards)
     joined = ids.join(saved_queries, ids.query_id == saved_queries.doc_id, "left")
-    return joined.select(
-        F.when(
-            F.col("doc_id").isNull(),
-            F.raise_error(F.concat(F.lit("referred saved query does not exist: "), F.col("query_id"))),
-        )
-        .otherwise(F.col("doc_id"))
-        .alias("doc_id"),
-        "body",
-    )
+    missing = F.raise_error(F.concat(F.lit("referred saved query does not exist: "), F.col("query_id")))
+    # In a filter, the check runs whichever columns are read.
+    found = F.when(F.col("doc_id").isNull(), missing.cast("boolean")).otherwise(F.lit(True))
+    return joined.filter(found).select("doc_id", "body")
 
 
 def dangling_references(dashboards: DataFrame, saved_queries: DataFrame) -> DataFrame:

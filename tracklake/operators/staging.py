@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.casts import blank_to_null, strict_decimal, strict_timestamp_ntz
+from tracklake.functions.casts import (
+    blank_to_null,
+    lenient_decimal,
+    lenient_timestamp_ntz,
+    strict_decimal,
+    strict_timestamp_ntz,
+)
 from tracklake.functions.payload import payload_field, payload_struct
 
 PAYLOAD_MEASURES = [
@@ -24,14 +30,21 @@ PAYLOAD_MEASURES = [
 """Staging column and the payload key it is read from."""
 
 
-def stg_trajectory_records(raw: DataFrame) -> DataFrame:
-    """Typed 17-column staging view of the raw records."""
+def stg_trajectory_records(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Typed 17-column staging view of the raw records.
+
+    Without ``strict``, payload text that is no number or date-time reads as
+    NULL.  The quality checks need this: they store failing rows whole, and a
+    bad measure must not keep a missing key from being reported.
+    """
     keys = [key for _, key in PAYLOAD_MEASURES] + ["time"]
     parsed = raw.withColumn("_payload", payload_struct(F.col("raw_payload"), keys))
     measures = [
-        strict_decimal(payload_field(F.col("_payload"), key), key).alias(name)
+        (strict_decimal(field, key) if strict else lenient_decimal(field)).alias(name)
         for name, key in PAYLOAD_MEASURES
+        for field in [payload_field(F.col("_payload"), key)]
     ]
+    time = payload_field(F.col("_payload"), "time")
     return parsed.select(
         "source_file",
         "run_identifier",
@@ -44,7 +57,7 @@ def stg_trajectory_records(raw: DataFrame) -> DataFrame:
         "traveled_distance",
         "avg_speed",
         *measures,
-        strict_timestamp_ntz(payload_field(F.col("_payload"), "time"), "time").alias("observed_at"),
+        (strict_timestamp_ntz(time, "time") if strict else lenient_timestamp_ntz(time)).alias("observed_at"),
         "loaded_at",
     )
 

@@ -133,7 +133,7 @@ def _all_null(cols: list[str]) -> Column:
 
 
 def _is_zero(col: Column) -> Column:
-    return F.when(col.rlike(NUMBER_PATTERN), F.trim(col).cast(DEC) == 0).otherwise(F.lit(False))
+    return col.rlike(NUMBER_PATTERN) & ~col.rlike("^[^eE]*[1-9]")
 
 
 def _all_zero(cols: list[str]) -> Column:

@@ -52,6 +52,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     path = f"{root}/tracklake/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1) if path.startswith("file:") else path, exist_ok=True)
+    # A path without a scheme is on this machine only if Spark is too.
+    if path.startswith("file:") or ("://" not in path and spark.sparkContext.master.startswith("local")):
+        os.makedirs(path.removeprefix("file://").removeprefix("file:"), exist_ok=True)
     return path

@@ -85,11 +85,21 @@ def glob_regex(pattern: Column) -> Column:
     ``*`` is any run of characters, ``?`` one character and ``[...]`` a
     character class (``[!...]`` negated); every other character is literal.
     """
-    escaped = F.regexp_replace(pattern, r"([.^$+(){}|\\])", r"\\$1")
-    starred = F.replace(escaped, F.lit("*"), F.lit(".*"))
-    single = F.replace(starred, F.lit("?"), F.lit("."))
-    negated = F.replace(single, F.lit("[!"), F.lit("[^"))
-    return F.concat(F.lit("^"), negated, F.lit("$"))
+
+    def translated(part: Column) -> Column:
+        inner = F.regexp_replace(part, r"(?s)^\[!?|\]$", "")
+        members = F.regexp_replace(inner, r"([\\\[\]^&])", r"\\$1")
+        opening = F.when(part.startswith("[!"), "[^").otherwise("[")
+        return (
+            F.when(part == "*", "(?s:.*)")
+            .when(part == "?", "(?s:.)")
+            .when((F.length(part) > 1) & (inner != ""), F.concat(opening, members, F.lit("]")))
+            .otherwise(F.regexp_replace(part, r"([.^$+(){}|\\\[\]])", r"\\$1"))
+        )
+
+    # A class ends at the next bracket after its first member; an unclosed one is plain text.
+    parts = F.regexp_extract_all(pattern, F.lit(r"(?s)\[!?.[^\]]*\]|."), 0)
+    return F.concat(F.lit("^"), F.array_join(F.transform(parts, translated), ""), F.lit("$"))
 
 
 def request_order(requests: DataFrame) -> Column:

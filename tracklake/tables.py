@@ -14,32 +14,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan evenly over the cluster's cores.
-
-    A table written as a few large row groups is read by a few tasks, so every
-    per-record expression after the scan (payload parsing, casts, line
-    splitting) would run on a few cores.  When the scan has fewer partitions
-    than the default parallelism, its rows are dealt round-robin to that many
-    partitions first.  A large table stored as many files or row groups
-    already has more scan partitions than cores and is left as it is, so this
-    never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tracklake.schemas import RAW_RECORDS
 
-    return spread(conform(read_table(spark, tables_dir, "trajectory_records"), RAW_RECORDS))
+    return conform(read_table(spark, tables_dir, "trajectory_records"), RAW_RECORDS)
 
 
 def wide_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the wide recordings; each line is parsed on its own."""
-    return spread(read_table(spark, tables_dir, "wide_lines"))
+    return read_table(spark, tables_dir, "wide_lines")
 
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
