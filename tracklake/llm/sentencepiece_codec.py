@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-TABLE_CHUNKS = 500_000
-_BATCH_IDS = 1_000_000
+TABLE_CHUNKS = 100_000
+_BATCH_IDS = 250_000
 
 
 class ChunkTable(dict):
