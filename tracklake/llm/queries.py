@@ -62,7 +62,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as its archive record has it, after writing and reading the archives."""
     path = f"{work_dir(spark, 'warc')}/archives"
     warc.archive_pages(read_table(spark, tables_dir, "pages"), path)
-    page = lambda column: F.expr(f"try_cast(substring({column}, 10) AS bigint)")
+    page = lambda column: F.expr(f"try_cast(substring({column}, 10) AS bigint)")
     return warc.warc_reader(spark, path).select(
         page("record_id").alias("page_id"),
         "payload_bytes",

@@ -85,7 +85,7 @@ def hypergeometric(good: int, bad: int, drawn: int, random: Random) -> int:
     """
     low, high = max(0, drawn - bad), min(drawn, good)
     up = down = min(high, max(low, (drawn + 1) * (good + 1) // (good + bad + 2)))
-    choose = lambda n, k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    choose = lambda n, k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
     above = below = math.exp(choose(good, up) + choose(bad, drawn - up) - choose(good + bad, drawn))
     rest = random.random() - above
     while rest > 0 and (up < high or down > low):
