@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.storage import stored
+from tracklake.llm.storage import small, stored
+
+_HOPS = 2
 
 
 def merged_labels(edges: DataFrame, folder: str) -> DataFrame:
     """A table (node, label) of the nodes in ``edges`` (a, b); connected nodes share a label.
 
-    In each pass every node joins its neighbour, or itself, with the lowest
-    random rank, and the edges are redrawn between the nodes joined.  A pass
-    removes a constant share of the nodes on average, long chains included.
+    In each pass every node finds the lowest random rank at most two edges away,
+    moves to the node that holds it and follows that node's own move twice.  The
+    edges are then redrawn between the nodes reached.  A star of any size merges
+    in one pass, and a pass removes a constant share of a chain's nodes.
     Every pass is written to ``folder``.
     """
     edges = stored(edges.where("a <> b").distinct(), folder, "edges-0")
@@ -22,18 +25,24 @@ def merged_labels(edges: DataFrame, folder: str) -> DataFrame:
     while not edges.isEmpty():
         step += 1
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
-        chosen = both.groupBy("node").agg(F.min(_ranked("other", step)).alias("best"))
-        chosen = chosen.select("node", F.least("best", _ranked("node", step))["id"].alias("label"))
-        chosen = stored(chosen, folder, f"chosen-{step}")
+        near = both.groupBy("node").agg(F.min(_ranked("other", step)).alias("best"))
+        near = near.select("node", F.least("best", _ranked("node", step)).alias("best"))
+        near = small(stored(near, folder, f"near-{step}"))
+        moves = both.join(near.toDF("other", "best"), "other").groupBy("node").agg(F.min("best")["id"].alias("label"))
+        moves = small(stored(moves, folder, f"moves-{step}"))
+        reached = moves
+        for _ in range(_HOPS):
+            reached = reached.join(moves.toDF("label", "next"), "label").select("node", F.col("next").alias("label"))
+        reached = small(stored(reached, folder, f"reached-{step}"))
         if labels is None:
-            labels = chosen
+            labels = reached
         else:
-            moved = chosen.toDF("label", "next")
+            moved = reached.toDF("label", "next")
             labels = labels.join(moved, "label", "left").select("node", F.coalesce("next", "label").alias("label"))
             labels = stored(labels, folder, f"labels-{step}")
         edges = (
-            edges.join(chosen.toDF("a", "x"), "a")
-            .join(chosen.toDF("b", "y"), "b")
+            edges.join(reached.toDF("a", "x"), "a")
+            .join(reached.toDF("b", "y"), "b")
             .where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()

@@ -79,10 +79,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         found = _across(regions, percent) if step > PIVOT_PASSES else _to_pivots(regions, percent, step)
         pairs = stored(found.distinct(), folder, f"pairs-{step}")
         close = stored(_confirmed(pairs, texts, words, percent, f"{folder}/sets-{step}"), folder, f"links-{step}")
-        links = links.union(close)
+        links = links.union(close.select("a", "b"))
         if step <= PIVOT_PASSES:
-            merged = merged_labels(links, f"{folder}/merged-{step}").toDF("node", "label")
-            regions = regions.join(merged, "node", "left").withColumn("cell", F.coalesce("label", "node")).drop("label")
+            touching = close.select(F.col("cell_a").alias("a"), F.col("cell_b").alias("b"))
+            merged = merged_labels(touching, f"{folder}/merged-{step}").toDF("cell", "label")
+            regions = regions.join(small(merged), "cell", "left").withColumn("cell", F.coalesce("label", "cell")).drop("label")
             regions = stored(_still_divided(regions), folder, f"cells-{step}")
 
     labels = merged_labels(links, f"{folder}/merged")
@@ -140,14 +141,21 @@ def _to_pivots(regions: DataFrame, percent: int, step: int) -> DataFrame:
     pivot = F.min_by(F.struct("node", "n", "sketch", "cell"), F.xxhash64("node", F.lit(step)))
     pivots = regions.groupBy("region").agg(pivot.alias("p")).select("region", "p.*")
     near = regions.alias("x").join(pivots.alias("y"), (F.col("x.region") == F.col("y.region")) & _may_link(percent))
-    return near.select(F.expr("least(x.node, y.node) a"), F.expr("greatest(x.node, y.node) b"))
+    return _pairs(near)
 
 
 def _across(regions: DataFrame, percent: int) -> DataFrame:
     """Pairs of a region's members in different cells that may link."""
     same = F.expr("x.region = y.region and x.node < y.node")
     near = regions.alias("x").join(regions.alias("y"), same & _may_link(percent))
-    return near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    return _pairs(near)
+
+
+def _pairs(near: DataFrame) -> DataFrame:
+    """The joined members' ids and cells, the same for either order of x and y."""
+    ends = {"a": "least(x.node, y.node)", "b": "greatest(x.node, y.node)"}
+    cells = {"cell_a": "least(x.cell, y.cell)", "cell_b": "greatest(x.cell, y.cell)"}
+    return near.select(*(F.expr(value).alias(name) for name, value in (ends | cells).items()))
 
 
 def _still_divided(regions: DataFrame) -> DataFrame:
@@ -170,5 +178,5 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, pat
     made = texts.join(small(needed), "doc_id", "left_semi").mapInArrow(sets, "node bigint, shingles array<bigint>")
     made = stored(made, path, "sets")
     both = pairs.join(made.toDF("a", "x"), "a").join(made.toDF("b", "y"), "b")
-    shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("same"), F.expr("size(x) + size(y) total"))
-    return shared.where(f"100 * same >= {percent} * (total - same)").select("a", "b").distinct()
+    shared = both.select(*pairs.columns, F.size(F.array_intersect("x", "y")).alias("same"), F.expr("size(x) + size(y) total"))
+    return shared.where(f"100 * same >= {percent} * (total - same)").select(pairs.columns).distinct()
