@@ -221,3 +221,22 @@ def test_files_in_the_ledger_are_not_opened(spark):
     wh, _, _, root = _load(spark, {"d/a.csv": GOOD}, req)
     plan = load_plan.LoadPlan(spark, root, req, raw_layer.read_ledger(spark, wh))
     assert plan.keys.count() == 0 and [r.status for r in plan.statuses().collect()] == ["skipped"]
+
+
+# Made-up texts: quotes inside unquoted fields, after closed ones, and over several lines.
+STRAY = {
+    "q/a.csv": 'id;type;note\n1;van 5" bed;x\n2;"a;b";"two\nlines"\n3;5";6"\n4;"say ""hi""";""\n',
+    "q/b.csv": 'id;type;note\n1;"x"y";z\n2;"first\n\nthird "" ;\n"";""" tail";w\n3;a"";""\n4;"\n";"\n"\n',
+}
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "20", "1m"])
+def test_stray_quotes_are_read_as_python_reads_them(spark, split_bytes):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        _, read = _read(spark, STRAY)
+        rows = landing_reports.read_trajectory_csv(read).collect()
+        got = {(r.source_path, r.row_number): r.fields for r in rows}
+        assert got == {(path, i): row for path, text in STRAY.items() for i, row in enumerate(_python_rows(text), 1)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

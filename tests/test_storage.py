@@ -117,3 +117,14 @@ def test_positions_are_gapless_with_and_without_exchange_reuse(spark):
         found = positions(rows, [], [F.col("key")]).agg(F.min("position"), F.max("position"), F.count_distinct("position"))
         assert tuple(found.first()) == (1, 40_000, 40_000)
     spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_views_keep_run_ids_as_text_and_accept_an_empty_warehouse(spark, tmp_path):
+    warehouse.publish_views(spark, str(tmp_path / "empty"))
+    assert {r.row_count for r in warehouse.view_row_counts(spark).collect()} == {0}
+    root = str(tmp_path / "one")
+    rows = raw_frame(spark, [raw_row("7.csv", "001", 1, record("1", "car", "1", "1", "2026-01-01T00:00:00"))])
+    raw_layer.write_records(rows, root)
+    warehouse.publish_views(spark, root)
+    for name in ("staging.stg_trajectory_records", "mart.fct_trajectory_runs"):
+        assert [(r.run_identifier, r.source_file) for r in spark.table(name).collect()] == [("001", "7.csv")]

@@ -9,11 +9,10 @@ NULL.
 
 Everything is a DataFrame job over the files' lines:
 
-* line numbers come from the scan itself (per-split offsets), so lines are
-  never shuffled to be numbered;
-* a line continues a quoted field when an odd number of quote characters came
-  before it in its file; the few lines with an odd quote count are paired up
-  to find those ranges;
+* line numbers are counts inside each split plus the counts of earlier splits,
+  so lines are shuffled by split and no task holds a whole file;
+* whether a line continues a quoted field follows from what each earlier line
+  does to the quoted state, combined along the file in the same way;
 * a record's fields are cut by one regular expression and bound to its file's
   header by a join on the file.
 """
@@ -204,8 +203,14 @@ def _abs_path(root: str) -> str:
     return os.path.abspath(root)
 
 
-def _odd_quotes(line: Column) -> Column:
-    return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2) == 1
+def _ends_quoted(text: Column, delimiter: Column) -> Column:
+    """Whether ``text``, begun outside a quoted field, ends inside one.
+
+    A quote opens a field only at the field's start; elsewhere it is plain text.
+    """
+    opening = F.concat(F.lit("(^|"), _escaped(F.coalesce(delimiter, F.lit(","))), F.lit(')"'))
+    closed = F.concat(opening, F.lit('[^"]*+(?:""[^"]*+)*+"'))
+    return F.rlike(F.regexp_replace(text, closed, F.lit("$1x")), opening)
 
 
 def _split_offsets(per_split: DataFrame, keys: list[str], sums: list[str], maxes: list[str]) -> DataFrame:
@@ -223,7 +228,8 @@ def _split_offsets(per_split: DataFrame, keys: list[str], sums: list[str], maxes
 def number_lines(scan: DataFrame, keys: list[str] = FILE) -> DataFrame:
     """Number lines and classify them for record parsing.
 
-    Adds line_number (from 1), cont (the line continues a quoted field),
+    Adds line_number (from 1), cont (the line continues a quoted field), open
+    (a quoted field is still open at its end),
     start (the line starts a record: not a continuation, not blank),
     start_index (records started up to this line, from 1) and record_line
     (the first line of the record this line belongs to).
@@ -235,17 +241,44 @@ def number_lines(scan: DataFrame, keys: list[str] = FILE) -> DataFrame:
     in_split = Window.partitionBy(*keys, "_split").orderBy("_mono")
     before = in_split.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    s1 = scan.withColumn("_odd", _odd_quotes(F.col("line")).cast("int")).select(
-        "*",
-        F.row_number().over(in_split).alias("_idx"),
-        F.coalesce(F.sum("_odd").over(before), F.lit(0)).alias("_tog_local"),
+    # What a line does to the quoted state: it may keep it, flip it (_flip) or
+    # end in the same state (_set) whatever came before.  An anchor is a set state
+    # with the flips up to it taken out, so later flips can be added back.
+    quoted = F.contains(F.col("line"), F.lit('"'))
+    outside = _ends_quoted(F.col("line"), F.col("delimiter")).cast("int")
+    inside = _ends_quoted(F.concat(F.lit('"'), F.col("line")), F.col("delimiter")).cast("int")
+    effects = scan.withColumn("_ends", F.when(quoted, F.struct(outside.alias("o"), inside.alias("i")))).select(
+        *scan.columns,
+        F.when(F.col("_ends.o") > F.col("_ends.i"), 1).otherwise(0).alias("_flip"),
+        F.when(F.col("_ends.o") == F.col("_ends.i"), F.col("_ends.o")).alias("_set"),
+    )
+    s1 = effects.select("*", F.row_number().over(in_split).alias("_idx"), F.sum("_flip").over(upto).alias("_flips"))
+    s1 = s1.withColumn("_anchor", (F.col("_set") + F.col("_flips")) % 2)
+    s1 = s1.withColumn("_anchor_local", F.last("_anchor", ignorenulls=True).over(before))
+    per_split = s1.groupBy(*keys, "_split").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_flip").alias("_flips"),
+        F.max_by("_anchor", F.when(F.col("_anchor").isNotNull(), F.col("_mono"))).alias("_anchor"),
+    )
+    by_split = Window.partitionBy(*keys).orderBy("_split")
+    earlier = by_split.rowsBetween(Window.unboundedPreceding, -1)
+    flips_before = F.coalesce(F.sum("_flips").over(earlier), F.lit(0))
+    offs = per_split.withColumn("_flips_before", flips_before).withColumn(
+        "_anchor", (F.col("_anchor") + F.col("_flips_before")) % 2
+    )
+    last_anchor = F.coalesce(F.last("_anchor", ignorenulls=True).over(earlier), F.lit(0))
+    offs = offs.select(
+        *keys,
+        "_split",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        ((last_anchor + F.col("_flips_before")) % 2).alias("_entered"),
     )
-    per_split = s1.groupBy(*keys, "_split").agg(F.count(F.lit(1)).alias("_n"), F.sum("_odd").alias("_tog"))
-    offs = _split_offsets(per_split, keys, ["_n", "_tog"], [])
+    state = (F.coalesce("_anchor_local", "_entered") + F.col("_flips") - F.col("_flip")) % 2
     s2 = (
         s1.join(offs, [*keys, "_split"])
         .withColumn("line_number", (F.col("_n_before") + F.col("_idx")).cast("int"))
-        .withColumn("cont", ((F.col("_tog_before") + F.col("_tog_local")) % 2) == 1)
+        .withColumn("cont", state == 1)
+        .withColumn("open", F.coalesce(F.col("_set"), (F.col("cont").cast("int") + F.col("_flip")) % 2) == 1)
         .withColumn("start", ~F.col("cont") & (F.col("line") != ""))
     )
     s3 = s2.select(
@@ -263,6 +296,7 @@ def number_lines(scan: DataFrame, keys: list[str] = FILE) -> DataFrame:
         "line_number",
         "line",
         "cont",
+        "open",
         "start",
         (F.col("_ns_before") + F.col("_starts_local")).cast("int").alias("start_index"),
         F.when(F.col("start"), F.col("line_number"))
@@ -274,9 +308,8 @@ def number_lines(scan: DataFrame, keys: list[str] = FILE) -> DataFrame:
 
 def unclosed_files(numbered: DataFrame, keys: list[str] = FILE) -> DataFrame:
     """Files whose last line still lies inside a quoted field."""
-    last = numbered.groupBy(*keys).agg(F.max_by("cont", "line_number").alias("_c"), F.max_by("line", "line_number").alias("_l"))
-    ends_open = (F.col("_c") & ~_odd_quotes(F.col("_l"))) | (~F.col("_c") & _odd_quotes(F.col("_l")))
-    return last.filter(ends_open).select(*keys)
+    last = numbered.groupBy(*keys).agg(F.max_by("open", "line_number").alias("_open"))
+    return last.filter("_open").select(*keys)
 
 
 def assemble_records(numbered: DataFrame) -> DataFrame:
@@ -317,7 +350,7 @@ def split_record(text: Column, delimiter: Column) -> Column:
     """
     d = _escaped(delimiter)
     pattern = F.concat(
-        F.lit('(?s)("(?:[^"]++|"")*+"[^'), d, F.lit("]*|[^"), d, F.lit("]*)"), d
+        F.lit('(?s)("(?:[^"]++|"")*+"[^'), d, F.lit(']*|(?!")[^'), d, F.lit("]*)"), d
     )
     raw = F.regexp_extract_all(F.concat(text, delimiter), pattern, F.lit(1))
     return F.transform(raw, _unquote)
