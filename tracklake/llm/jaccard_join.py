@@ -33,7 +33,7 @@ from tracklake.llm.storage import small, stored
 from tracklake.session import work_dir
 
 PIVOT_PASSES = 3
-_BATCH_SHINGLES = 500_000
+_BATCH_SHINGLES = 200_000
 _PROFILE = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<tinyint>, signatures array<bigint>"
 
 
@@ -63,12 +63,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
     distinct = linkable.join(small(copies.select("doc_id", *key)), ["doc_id", *key], "left_anti")
 
+    # Near copies meet in hundreds of regions.  Those with the same members become one; should
+    # other regions ever hash to the same value, their union is searched, so no pair is lost.
+    region = Window.partitionBy("region")
     regions = (
         distinct.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("region"))
-        .withColumn("least", F.min("node").over(Window.partitionBy("region")))
-        .withColumn("most", F.max("node").over(Window.partitionBy("region")))
+        .withColumn("least", F.min("node").over(region))
+        .withColumn("most", F.max("node").over(region))
         .where("least < most")
-        .select("region", "node")
+        .withColumn("members", F.bit_xor(F.xxhash64("node")).over(region))
+        .select(F.xxhash64("least", "most", "members").alias("region"), "node")
+        .distinct()
     )
     regions = stored(regions, folder, "regions")
     traits = distinct.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch")
