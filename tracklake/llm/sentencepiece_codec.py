@@ -50,12 +50,15 @@ class ChunkTable(dict):
         return self.processor.decode(ids.tolist())
 
 
-def encoded(docs: DataFrame, model_path: str) -> DataFrame:
+def encoded(docs: DataFrame, model_path: str, with_text: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each whole text, with begin and end ids.
 
     Equal to the library's own encoding without sampling.  A null text is empty.
-    Other columns of ``docs`` are ignored.
+    Other columns of ``docs`` are ignored.  ``with_text`` adds ``text``, what the
+    ids decode to, in the same pass; ``decoded`` after it takes a second Python
+    worker, with its own memory, for every task.
     """
+    schema = "doc_id bigint, ids array<int>" + ", text string" * with_text
     model = _read(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,11 +67,12 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
             for start, ids in _slices(map(table.encode, _texts(batch.column(1)))):
                 ends = np.r_[0, np.cumsum([len(x) for x in ids])].astype(np.int32)
                 flat = pa.ListArray.from_arrays(ends, np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(ids)), flat], names=["doc_id", "ids"])
+                columns = {"doc_id": batch.column(0).slice(start, len(ids)), "ids": flat}
+                if with_text:
+                    columns["text"] = pa.array(map(table.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id bigint, ids array<int>"
-    )
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(encode, schema)
 
 
 def decoded(tokens: DataFrame, model_path: str) -> DataFrame:
