@@ -78,6 +78,7 @@ def test_ids_and_texts_equal_the_librarys(spark):
     texts = ["", None, " ", "  two  blanks ", "a\n b\tc", "▁mark▁▁", "<s> </s> <unk>", "naïve 中文 𝄞 \x00", "x" * 5000, "word " * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = sentencepiece_codec.decoded(sentencepiece_codec.encoded(docs, path), path).collect()
+    assert sorted(sentencepiece_codec.encoded(docs, path, with_text=True).collect(), key=str) == sorted(got, key=str)
     assert len(got) == len(texts)
     for row in got:
         ids = library.encode(texts[row.doc_id] or "", add_bos=True, add_eos=True)
