@@ -64,6 +64,15 @@ def test_largest_id_of_equal_texts_stays(spark):
     assert exact_dedup.deduplicated(docs.limit(0)).count() == 0
 
 
+def test_one_of_several_equal_rows_stays(spark, tmp_path):
+    rows = [(5, "a"), (5, "a"), (3, "a"), (None, "b"), (None, "b"), (7, "c"), (7, "d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    empty = exact_dedup.digest_index(exact_dedup.text_digests(docs.limit(0)), str(tmp_path))
+    for index in (None, empty):
+        kept = exact_dedup.deduplicated(docs, index).where("kept").collect()
+        assert Counter((r.doc_id, r.group_size) for r in kept) == Counter([(5, 3), (None, 2), (7, 1), (7, 1)])
+
+
 def test_known_texts_are_repeats_and_new_ones_group_apart(spark, tmp_path):
     old = spark.createDataFrame([(1, "old"), (2, "older"), (3, "old")], "doc_id bigint, text string")
     index = exact_dedup.digest_index(exact_dedup.text_digests(old), str(tmp_path))

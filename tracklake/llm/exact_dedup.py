@@ -15,39 +15,44 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.storage import stored
+from tracklake.llm.storage import ROW_KEY, stored
 from tracklake.session import work_dir
 
 SHARD_DIGESTS = 64
 _SHARD_KEYS = 4  # digests a displacement serves on average
-_INDEX = "shard bigint, shifts array<int>, slots array<struct<digest: binary, winner: bigint, copies: bigint>>"
+_INDEX = "shard bigint, shifts array<int>, slots array<struct<digest: binary, winner: bigint, winner_key: bigint, copies: bigint>>"
+_HELD = ("digest", "winner", "winner_key", "copies")
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 ``digest`` of each whole text; null counts as empty."""
+    """``doc_id``, the SHA-256 ``digest`` of each whole text and ``ROW_KEY``; null counts as empty.
+
+    Rows that have no key yet get one that holds for a single reading.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    key = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.monotonically_increasing_id().alias(ROW_KEY)
+    return docs.select(F.col("doc_id").cast("bigint"), F.unhex(F.sha2(text, 256)).alias("digest"), key)
 
 
 def digest_index(digests: DataFrame, path: str) -> DataFrame:
-    """Build the index of ``digests`` (doc_id, digest), write it to ``path`` and read it.
+    """Build the index of ``text_digests``, write it to ``path`` and read it.
 
-    The winner of a text is the largest doc_id that has it.
+    The winner of a text is the largest doc_id that has it; of the rows with that
+    doc_id, the one with the largest key.
     """
     spark = digests.sparkSession
-    known = digests.groupBy("digest").agg(F.max("doc_id").alias("winner"), F.count("*").alias("copies"))
-    known = stored(known, path, "known")
+    known = stored(_winners(digests), path, "known")
     shards = max(1, known.count() // SHARD_DIGESTS)
     a, b = _parts(F.col("digest"))
-    slots = known.select(_shard(F.col("digest"), shards).alias("shard"), a.alias("a"), b.alias("b"), "digest", "winner", "copies")
+    slots = known.select(_shard(F.col("digest"), shards).alias("shard"), a.alias("a"), b.alias("b"), *_HELD)
     # Digests are uniform, so a shard holds about SHARD_DIGESTS of them, whatever the texts.
-    shard = slots.groupBy("shard").agg(F.collect_list(F.struct("a", "b", "digest", "winner", "copies")).alias("keys"))
+    shard = slots.groupBy("shard").agg(F.collect_list(F.struct("a", "b", *_HELD)).alias("keys"))
     shard.mapInPandas(_hashed, _INDEX).withColumn("shards", F.lit(shards)).write.parquet(f"{path}/index")
     return spark.read.parquet(f"{path}/index")
 
 
 def known_winners(digests: DataFrame, index: DataFrame) -> DataFrame:
-    """``digests`` with ``winner`` and ``copies`` from the index; null for unknown texts."""
+    """``digests`` with ``winner``, ``winner_key`` and ``copies`` from the index; null for unknown texts."""
     first = index.select("shards").first()
     a, b = _parts(F.col("digest"))
     rows = digests.withColumn("shard", _shard(F.col("digest"), first["shards"] if first else 1))
@@ -59,8 +64,7 @@ def known_winners(digests: DataFrame, index: DataFrame) -> DataFrame:
     return found.select(
         *digests.columns,
         F.coalesce(same, F.lit(False)).alias("known"),
-        F.when(same, F.col("slot.winner")).alias("winner"),
-        F.when(same, F.col("slot.copies")).alias("copies"),
+        *(F.when(same, F.col(f"slot.{name}")).alias(name) for name in _HELD[1:]),
     )
 
 
@@ -68,34 +72,42 @@ def deduplicated(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Which row of each group of equal texts stays.
 
     Returns a row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``,
-    ``kept`` and ``text_sha256``.  With an ``index`` of earlier texts, a text
-    known to it is a repeat of its winner there; unknown texts are grouped among
-    themselves.  Without one, the index is built over ``docs``, and the largest
-    doc_id of each text wins.  Null texts equal empty ones.  A row without doc_id
-    is kept only if no row of its group has one.  Rows that repeat the winning
-    doc_id are all kept; other columns are ignored.
+    ``kept`` and ``text_sha256``, and ``ROW_KEY`` if ``docs`` has it.  With an
+    ``index`` of earlier texts, a text known to it is a repeat of its winner there;
+    unknown texts are grouped among themselves.  Without one, the index is built
+    over ``docs``, and the largest doc_id of each text wins.  Null texts equal
+    empty ones.  Exactly one row of each group is kept: one with the winning
+    doc_id, or one without doc_id if no row of the group has any.  Other columns
+    are ignored.
     """
     folder = work_dir(docs.sparkSession, "exact")
     digests = stored(text_digests(docs), folder, "digests")
     own = index is None
     found = known_winners(digests, digest_index(digests, f"{folder}/index") if own else index)
-    kept = F.col("doc_id").eqNullSafe(F.col("winner")) if own else F.lit(False)
+    kept = F.col(ROW_KEY) == F.col("winner_key")
     if not own:
         found = stored(found, folder, "found")
-        fresh = found.where("not known").select("doc_id", "digest")
-        groups = fresh.groupBy("digest").agg(F.max("doc_id").alias("winner"), F.count("*").alias("copies"))
-        fresh = fresh.join(groups, "digest").select("doc_id", "digest", F.lit(False).alias("known"), "winner", "copies")
+        fresh = found.where("not known").select(*digests.columns)
+        fresh = fresh.join(_winners(fresh), "digest").select(*digests.columns, F.lit(False).alias("known"), *_HELD[1:])
         found = found.where("known").unionByName(fresh)
-        kept = ~F.col("known") & F.col("doc_id").eqNullSafe(F.col("winner"))
+        kept = ~F.col("known") & kept
     return found.select(
         "doc_id",
         F.col("winner").alias("keep_id"),
         F.col("copies").alias("group_size"),
         kept.alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        *([ROW_KEY] if ROW_KEY in docs.columns else []),
     )
 
 
+def _winners(digests: DataFrame) -> DataFrame:
+    """The winner of each digest, the key of its row, and how many rows have the digest."""
+    best = F.max(F.struct("doc_id", ROW_KEY))
+    found = digests.groupBy("digest").agg(best.alias("best"), F.count("*").alias("copies"))
+    return found.select("digest", F.col("best.doc_id").alias("winner"), F.col(f"best.{ROW_KEY}").alias("winner_key"), "copies")
+
+
 def _parts(digest: Column) -> tuple[Column, Column]:
     """Two numbers below 2**31 from a digest."""
     return F.xxhash64(digest).bitwiseAND(0x7FFFFFFF), F.xxhash64(digest, F.lit(1)).bitwiseAND(0x7FFFFFFF)
@@ -131,5 +143,5 @@ def _placed(keys) -> tuple[list[int], list[dict]]:
                 break
             shifts[at] += 1
         for key, (a, b) in zip(groups[at], pairs, strict=True):
-            slots[_slot(a, b, shifts[at], len(slots))] = {k: key[k] for k in ("digest", "winner", "copies")}
+            slots[_slot(a, b, shifts[at], len(slots))] = {k: key[k] for k in _HELD}
     return shifts, slots

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
+ROW_KEY = "_row_key"
 
 
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
