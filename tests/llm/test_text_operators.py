@@ -45,6 +45,16 @@ def test_lines_of_much_of_a_site_are_dropped(spark):
     assert line_dedup.without_boilerplate(rows.limit(0)).count() == 0
 
 
+def test_small_sites_lose_their_frame_but_no_copied_article(spark):
+    article = "a long article that both pages carry"
+    pages = [(i, "framed", ["menu", f"story {i}"]) for i in range(3)]
+    pages += [(i, "copied", ["menu", article, f"day {i}"]) for i in (10, 11)] + [(i, "same", ["menu", article]) for i in (20, 21)]
+    pages += [(i, "partly", ["menu" if i < 32 else "none", f"story {i}"]) for i in (30, 31, 32)]
+    rows = spark.createDataFrame(pages, "page_id bigint, host string, lines array<string>")
+    got = {r.page_id: r.text for r in line_dedup.without_boilerplate(rows).collect()}
+    assert got == {i: f"story {i}" if host == "framed" else "\n".join(lines) for i, host, lines in pages}
+
+
 def test_html_lines(spark):
     html = "<p>One <b>two</b></p><script>var t='</p>'</script><!-- no -->\nThree<br>"
     row = spark.createDataFrame([(html,)], "html string").select(line_dedup.html_lines(F.col("html"))).first()

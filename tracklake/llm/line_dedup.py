@@ -29,8 +29,11 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int
     ``pages`` has ``page_id``, ``host`` and ``lines`` (array of strings); other
     columns are ignored.  Returns a row per row: ``page_id``, ``host``,
     ``n_lines``, ``n_dropped`` and ``text``, the remaining lines in order.  A
-    line also has to be on ``least_pages`` pages or more, so a site of few pages
-    keeps its text.  A null host is a host of its own, and null lines are none.
+    line also has to be on ``least_pages`` pages or more.  On a host of fewer
+    pages it has to be on all of them, two at least, and a page that would lose
+    more than half of its text keeps every line: it is then rather a copy of an
+    article than a frame around one.  A null host is a host of its own, and null
+    lines are none.
 
     A page has its lines once each in the counts, so at most (mean lines a page)
     / ``ratio`` lines of a host can be dropped.  That short list is joined to the
@@ -43,13 +46,17 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int
     # The null entry counts the page itself, in the same shuffle as its lines.
     counted = rows.select("host", F.explode(F.array_append(hashes, F.lit(None))).alias("line"))
     counted = stored(
-        counted.groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {least_pages}"), folder, "counts"
+        counted.groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {min(2, least_pages)}"), folder, "counts"
     )
     totals = counted.where("line is null").select("host", F.col("n").alias("pages"))
-    common = counted.where("line is not null").join(totals, "host").where(F.col("n") > ratio * F.col("pages"))
-    common = stored(common.groupBy("host").agg(F.collect_list("line").alias("common")), folder, "common")
+    few = F.col("pages") < least_pages
+    often = F.when(few, F.col("n") == F.col("pages")).otherwise((F.col("n") >= least_pages) & (F.col("n") > ratio * F.col("pages")))
+    common = counted.where("line is not null").join(totals, "host").where(often)
+    common = stored(common.groupBy("host", few.alias("few")).agg(F.collect_list("line").alias("common")), folder, "common")
     listed = F.coalesce("common", F.array().cast("array<bigint>"))
-    kept = F.filter("lines", lambda line: ~F.array_contains(listed, F.xxhash64(line)))
+    other = F.filter("lines", lambda line: ~F.array_contains(listed, F.xxhash64(line)))
+    size = lambda lines: F.length(F.array_join(lines, ""))
+    kept = F.when(F.col("few") & (2 * size(other) < size("lines")), F.col("lines")).otherwise(other)
     return (
         rows.join(common, "host", "left")
         .select("page_id", F.col("own_host").alias("host"), F.size("lines").alias("n_lines"), kept.alias("kept"))
