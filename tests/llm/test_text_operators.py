@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -91,6 +92,31 @@ def test_known_texts_are_repeats_and_new_ones_group_apart(spark, tmp_path):
     assert got == {10: (3, 2, False), 11: (12, 2, False), 12: (12, 2, True), 13: (13, 1, True)}
 
 
+def test_every_shard_of_random_digests_finds_its_slots(spark):
+    """Two million keys: a search that only most shards could end would show here."""
+    def filled(batches):
+        for batch in batches:
+            for seed in batch["id"]:
+                random = np.random.default_rng(seed)
+                for n in [1, 2, 3, *random.poisson(exact_dedup.SHARD_DIGESTS, 250)]:
+                    _, _, places = exact_dedup.placed(*random.integers(1, 2**31 - 1, (2, n)))
+                    assert sorted(places) == list(range(n))
+            yield batch
+
+    assert spark.range(0, 125, 1, 25).mapInPandas(filled, "id bigint").count() == 125
+
+
+def test_keys_that_exclude_each_other_get_another_seed(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_TRIES", exact_dedup._BLOCK)
+    random = np.random.default_rng(3)
+    seeds = set()
+    for _ in range(50):
+        seed, _, places = exact_dedup.placed(*random.integers(1, 2**31 - 1, (2, 64)))
+        assert sorted(places) == list(range(64))
+        seeds.add(seed)
+    assert max(seeds) > 0
+
+
 def test_ids_and_texts_equal_the_librarys(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)

@@ -2,15 +2,16 @@
 
 The index holds the SHA-256 digest of every distinct text seen so far.  It is a
 table of small shards, each a minimal perfect hash: n digests lie in n slots,
-and a short list of displacements says which slot a digest would have.  A slot
-holds the full digest and the locator of the text's winner, so a lookup reads
-one slot and compares all bytes.
+and a seed and a short list of displacements say which slot a digest would have.
+A slot holds the full digest and the locator of the text's winner, so a lookup
+reads one slot and compares all bytes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from tracklake.llm.storage import ROW_KEY, stored
 from tracklake.session import work_dir
 
 SHARD_DIGESTS = 64
-_SHARD_KEYS = 4  # digests a displacement serves on average
-_INDEX = "shard bigint, shifts array<int>, slots array<struct<digest: binary, winner: bigint, winner_key: bigint, copies: bigint>>"
+_GROUP_DIGESTS = 2  # digests a displacement serves on average
+_PRIME = 2**31 - 1
+_TRIES = 1 << 20  # displacements tried before a shard starts again with the next seed
+_BLOCK = 64  # displacements tried at once
+_INDEX = "shard bigint, seed int, shifts array<int>, slots array<struct<digest: binary, winner: bigint, winner_key: bigint, copies: bigint>>"
 _HELD = ("digest", "winner", "winner_key", "copies")
 
 
@@ -57,8 +61,9 @@ def known_winners(digests: DataFrame, index: DataFrame) -> DataFrame:
     a, b = _parts(F.col("digest"))
     rows = digests.withColumn("shard", _shard(F.col("digest"), first["shards"] if first else 1))
     held = rows.join(index.drop("shards"), "shard", "left")
-    shift = F.get("shifts", F.pmod(a, F.size("shifts")).cast("int"))
-    slot = F.get("slots", _slot(a, b, shift, F.size("slots")).cast("int"))
+    start = a * (F.col("seed") + 1) % _PRIME
+    shift = F.get("shifts", (start % F.size("shifts")).cast("int"))
+    slot = F.get("slots", ((start + b * shift) % _PRIME % F.size("slots")).cast("int"))
     found = held.select(*digests.columns, slot.alias("slot"))
     same = F.col("slot.digest") == F.col("digest")
     return found.select(
@@ -74,23 +79,27 @@ def deduplicated(docs: DataFrame, index: DataFrame | None = None) -> DataFrame:
     Returns a row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256``, and ``ROW_KEY`` if ``docs`` has it.  With an
     ``index`` of earlier texts, a text known to it is a repeat of its winner there;
-    unknown texts are grouped among themselves.  Without one, the index is built
-    over ``docs``, and the largest doc_id of each text wins.  Null texts equal
-    empty ones.  Exactly one row of each group is kept: one with the winning
-    doc_id, or one without doc_id if no row of the group has any.  Other columns
-    are ignored.
+    unknown texts are grouped among themselves.  Without one, the rows in the upper
+    half of the range of doc_ids are indexed first and all rows looked up in them,
+    as the largest doc_id of each text wins.  Null texts equal empty ones.  Exactly
+    one row of each group is kept: one with the winning doc_id, or one without
+    doc_id if no row of the group has any.  Other columns are ignored.
     """
     folder = work_dir(docs.sparkSession, "exact")
     digests = stored(text_digests(docs), folder, "digests")
     own = index is None
-    found = known_winners(digests, digest_index(digests, f"{folder}/index") if own else index)
-    kept = F.col(ROW_KEY) == F.col("winner_key")
-    if not own:
-        found = stored(found, folder, "found")
-        fresh = found.where("not known").select(*digests.columns)
-        fresh = fresh.join(_winners(fresh), "digest").select(*digests.columns, F.lit(False).alias("known"), *_HELD[1:])
-        found = found.where("known").unionByName(fresh)
-        kept = ~F.col("known") & kept
+    if own:
+        middle = digests.select(F.expr("min(doc_id) + (max(doc_id) - min(doc_id)) div 2")).first()[0]
+        index = digest_index(digests.where(F.col("doc_id") > F.lit(middle)), f"{folder}/index")
+    found = stored(known_winners(digests, index), folder, "found")
+    known = found.where("known")
+    if own:
+        sizes = known.groupBy("winner_key").agg(F.count("*").alias("copies"))
+        known = known.drop("copies").join(sizes, "winner_key").select(*found.columns)
+    fresh = found.where("not known").select(*digests.columns)
+    fresh = fresh.join(_winners(fresh), "digest").select(*digests.columns, F.lit(False).alias("known"), *_HELD[1:])
+    found = known.unionByName(fresh)
+    kept = (~F.col("known") | F.lit(own)) & (F.col(ROW_KEY) == F.col("winner_key"))
     return found.select(
         "doc_id",
         F.col("winner").alias("keep_id"),
@@ -109,39 +118,62 @@ def _winners(digests: DataFrame) -> DataFrame:
 
 
 def _parts(digest: Column) -> tuple[Column, Column]:
-    """Two numbers below 2**31 from a digest."""
-    return F.xxhash64(digest).bitwiseAND(0x7FFFFFFF), F.xxhash64(digest, F.lit(1)).bitwiseAND(0x7FFFFFFF)
+    """Two numbers from a digest, from 1 to ``_PRIME - 1``."""
+    number = lambda salt: F.pmod(F.xxhash64(digest, F.lit(salt)), F.lit(_PRIME - 1)) + 1
+    return number(0), number(1)
 
 
 def _shard(digest: Column, shards: int) -> Column:
     return F.pmod(F.xxhash64(digest, F.lit(2)), F.lit(shards))
 
 
-def _slot(a, b, shift, slots):
-    """The slot of a digest under a displacement; for columns and for numbers."""
-    mixed = a + b * shift
-    return F.shiftright(mixed, 16) % slots if isinstance(mixed, Column) else (mixed >> 16) % slots
-
-
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Find displacements that send the keys of each shard to different slots."""
+    """Give the keys of each shard different slots."""
     for batch in batches:
-        shifts, slots = zip(*map(_placed, batch["keys"]), strict=True)
-        yield pd.DataFrame({"shard": batch["shard"], "shifts": shifts, "slots": slots})
-
-
-def _placed(keys) -> tuple[list[int], list[dict]]:
-    groups = [[] for _ in range(-(-len(keys) // _SHARD_KEYS))]
-    for key in keys:
-        groups[int(key["a"]) % len(groups)].append(key)
-    shifts, slots = [0] * len(groups), [None] * len(keys)
-    for at in sorted(range(len(groups)), key=lambda g: -len(groups[g])):
-        pairs = [(int(key["a"]), int(key["b"])) for key in groups[at]]
-        while True:
-            places = {_slot(a, b, shifts[at], len(slots)) for a, b in pairs}
-            if len(places) == len(pairs) and all(slots[place] is None for place in places):
+        rows = []
+        for shard, keys in zip(batch["shard"], batch["keys"], strict=True):
+            a, b = (np.array([key[part] for key in keys], np.int64) for part in "ab")
+            seed, shifts, places = placed(a, b)
+            slots = [None] * len(keys)
+            for key, place in zip(keys, places, strict=True):
+                slots[place] = {name: key[name] for name in _HELD}
+            rows.append((shard, seed, shifts, slots))
+        yield pd.DataFrame(rows, columns=["shard", "seed", "shifts", "slots"])
+
+
+def placed(a: np.ndarray, b: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """A seed, displacements and a slot for each of n keys, so that they fill n slots.
+
+    The slot of a key is ``(start + b * shift) % _PRIME % n``, where ``start`` is
+    ``a * (seed + 1) % _PRIME`` and ``shift`` that of the key's group.  As ``b`` is
+    never 0, the shifts lead a key to every slot.  Keys of one group may still
+    exclude each other; then the next seed makes other groups.
+    """
+    if len(set(zip(a.tolist(), b.tolist(), strict=True))) < len(a):
+        raise ValueError("two digests have equal hash values")
+    seed = 0
+    while (found := _with_seed(a * (seed + 1) % _PRIME, b)) is None:
+        seed += 1
+    return seed, *found
+
+
+def _with_seed(start: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    n = len(start)
+    shifts = np.zeros(-(-n // _GROUP_DIGESTS), np.int64)
+    places, free = np.zeros(n, np.int64), np.ones(n, bool)
+    group = start % len(shifts)
+    sizes = np.bincount(group, minlength=len(shifts))
+    for at in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]:
+        keys = np.flatnonzero(group == at)
+        for first in range(0, _TRIES, _BLOCK):
+            tried = (start[keys, None] + b[keys, None] * np.arange(first, first + _BLOCK)) % _PRIME % n
+            ordered = np.sort(tried, axis=0)
+            fits = free[tried].all(axis=0) & (ordered[1:] != ordered[:-1]).all(axis=0)
+            if fits.any():
                 break
-            shifts[at] += 1
-        for key, (a, b) in zip(groups[at], pairs, strict=True):
-            slots[_slot(a, b, shifts[at], len(slots))] = {k: key[k] for k in _HELD}
-    return shifts, slots
+        else:
+            return None
+        best = int(fits.argmax())
+        shifts[at], places[keys] = first + best, tried[:, best]
+        free[places[keys]] = False
+    return shifts, places
