@@ -19,7 +19,7 @@ the distance of their sketches bound the distance of the sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ from tracklake.session import work_dir
 
 PIVOT_PASSES = 3
 _BATCH_SHINGLES = 200_000
-_PROFILE = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<tinyint>, signatures array<bigint>"
+_KEY = ["n_shingles", "set_a", "set_b"]
+_SET = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -52,22 +53,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     folder = work_dir(spark, "similar")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    profiles = stored(texts.mapInArrow(_profiler(words, percent), _PROFILE), folder, "profiles")
+    profiles = stored(texts.mapInArrow(_of_sets(words, _sketches), f"{_SET}, sketch array<tinyint>"), folder, "profiles")
 
-    key = ["n_shingles", "set_a", "set_b"]
     linkable = profiles.where("doc_id is not null and n_shingles > 0")
-    members = linkable.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    members = linkable.groupBy(*_KEY).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     copied = stored(members.where("first_id < last_id"), folder, "copied")
     copies = stored(
-        linkable.select("doc_id", *key).join(small(copied), key).where("doc_id > first_id").distinct(), folder, "copies"
+        linkable.select("doc_id", *_KEY).join(small(copied), _KEY).where("doc_id > first_id").distinct(), folder, "copies"
     )
-    distinct = linkable.join(small(copies.select("doc_id", *key)), ["doc_id", *key], "left_anti")
+    copies_of = small(copies.select("doc_id", *_KEY))
+    distinct = linkable.join(copies_of, ["doc_id", *_KEY], "left_anti")
 
     # Near copies meet in hundreds of regions.  Those with the same members become one; should
     # other regions ever hash to the same value, their union is searched, so no pair is lost.
+    # Signatures take far more room than all else, so they go from the texts into the shuffle unstored.
     region = Window.partitionBy("region")
+    signed = texts.where("doc_id is not null").mapInArrow(_of_sets(words, _signatures(percent)), f"{_SET}, signatures array<bigint>")
     regions = (
-        distinct.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("region"))
+        signed.join(copies_of, ["doc_id", *_KEY], "left_anti")
+        .select(F.col("doc_id").alias("node"), F.explode("signatures").alias("region"))
         .withColumn("least", F.min("node").over(region))
         .withColumn("most", F.max("node").over(region))
         .where("least < most")
@@ -78,12 +82,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     regions = stored(regions, folder, "regions")
     traits = distinct.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch")
     regions = stored(regions.join(traits, "node").withColumn("cell", F.col("node")), folder, "cells-0")
+    sets = _stored_sets(texts, regions.select(F.col("node").alias("doc_id")).distinct(), words, folder)
 
     links = copies.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     for step in range(1, PIVOT_PASSES + 2):
         found = _across(regions, percent) if step > PIVOT_PASSES else _to_pivots(regions, percent, step)
         pairs = stored(found.distinct(), folder, f"pairs-{step}")
-        close = stored(_confirmed(pairs, texts, words, percent, f"{folder}/sets-{step}"), folder, f"links-{step}")
+        close = stored(_confirmed(pairs, sets, percent), folder, f"links-{step}")
         links = links.union(close.select("a", "b"))
         if step <= PIVOT_PASSES:
             touching = close.select(F.col("cell_a").alias("a"), F.col("cell_b").alias("b"))
@@ -99,8 +104,22 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
 
 
-def _profiler(words: int, percent: int):
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _of_sets(words: int, made: Callable[[list[np.ndarray]], pa.Array]):
+    """Maps texts to the size and hashes of their shingle sets and what ``made`` gives for the sets."""
+
+    def rows(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(ids, pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(np.array([np.bitwise_xor.reduce(mixed(s), initial=0) for s in sets], np.uint64).view(np.int64)),
+                pa.array(np.array([np.add.reduce(mixed(~s)) for s in sets], np.uint64).view(np.int64)),
+                made(sets),
+            ],
+            names=["doc_id", *_KEY, "made"],
+        )
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sets, held = [], [], 0
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
@@ -108,30 +127,26 @@ def _profiler(words: int, percent: int):
                 sets.append(shingle_set(text.as_py(), words))
                 held += len(sets[-1])
                 if held > _BATCH_SHINGLES:
-                    yield _profiles(ids, sets, percent)
+                    yield rows(ids, sets)
                     ids, sets, held = [], [], 0
             if ids:
-                yield _profiles(ids, sets, percent)
-
-    return profile
-
-
-def _profiles(ids: list, sets: list[np.ndarray], percent: int) -> pa.RecordBatch:
-    owner, found = signatures(sets, percent)
-    ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(sets)))].astype(np.int32)
-    sketches = np.array([sketch(s) for s in sets], np.int8)
-    widths = np.arange(len(sets) + 1, dtype=np.int32) * sketches.shape[1]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(ids, pa.int64()),
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array(np.array([np.bitwise_xor.reduce(mixed(s), initial=0) for s in sets], np.uint64).view(np.int64)),
-            pa.array(np.array([np.add.reduce(mixed(~s)) for s in sets], np.uint64).view(np.int64)),
-            pa.ListArray.from_arrays(widths, sketches.ravel()),
-            pa.ListArray.from_arrays(ends, found.view(np.int64)),
-        ],
-        names=["doc_id", "n_shingles", "set_a", "set_b", "sketch", "signatures"],
-    )
+                yield rows(ids, sets)
+
+    return mapped
+
+
+def _sketches(sets: list[np.ndarray]) -> pa.Array:
+    found = np.array([sketch(s) for s in sets], np.int8)
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * found.shape[1], found.ravel())
+
+
+def _signatures(percent: int):
+    def made(sets: list[np.ndarray]) -> pa.Array:
+        owner, found = signatures(sets, percent)
+        ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(sets)))].astype(np.int32)
+        return pa.ListArray.from_arrays(ends, found.view(np.int64))
+
+    return made
 
 
 def _may_link(percent: int) -> Column:
@@ -169,8 +184,8 @@ def _still_divided(regions: DataFrame) -> DataFrame:
     return regions.join(cells.where("low < high").select("region"), "region", "left_semi")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, path: str) -> DataFrame:
-    """The pairs whose shingle sets, made again from the texts, are similar enough."""
+def _stored_sets(texts: DataFrame, ids: DataFrame, words: int, folder: str) -> DataFrame:
+    """The shingle sets of the documents that ``ids`` names: ``node`` and ``shingles``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,10 +193,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, pat
                 found = shingle_set(text.as_py(), words).view(np.int64)
                 yield pa.RecordBatch.from_pydict({"node": [doc_id.as_py()], "shingles": [found]})
 
-    needed = pairs.select("a").union(pairs.select("b")).toDF("doc_id").distinct()
-    needed = stored(needed, path, "needed")
-    made = texts.join(small(needed), "doc_id", "left_semi").mapInArrow(sets, "node bigint, shingles array<bigint>")
-    made = stored(made, path, "sets")
-    both = pairs.join(made.toDF("a", "x"), "a").join(made.toDF("b", "y"), "b")
+    ids = small(stored(ids, folder, "ids"))
+    made = texts.join(ids, "doc_id", "left_semi").mapInArrow(sets, "node bigint, shingles array<bigint>")
+    return stored(made, folder, "sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shingle sets are similar enough."""
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = both.select(*pairs.columns, F.size(F.array_intersect("x", "y")).alias("same"), F.expr("size(x) + size(y) total"))
     return shared.where(f"100 * same >= {percent} * (total - same)").select(pairs.columns).distinct()
