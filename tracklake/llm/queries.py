@@ -21,8 +21,10 @@ from tracklake.llm import (
     sharding,
     toxicity,
     url_filter,
+    vector_codes,
     warc,
 )
+from tracklake.llm.storage import small, stored
 from tracklake.session import work_dir
 from tracklake.tables import read_table
 
@@ -132,3 +134,19 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.sharded(sizes, 24).select(
         "row.*", F.lit("rows").alias("law"), "shard", F.col("slot").cast("bigint"), F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 16-byte code of every vector, its error and that of all vectors with its label."""
+    vectors = vector_codes.usable(read_table(spark, tables_dir, "embeddings"))
+    books = vector_codes.fitted(vectors, parts=16, entries=64, rounds=2)
+    folder = work_dir(spark, "codes")
+    codes = stored(vector_codes.encoded(vectors, books), folder, "codes")
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(small(stored(totals, folder, "totals")), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
