@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm import (
@@ -16,6 +16,7 @@ from tracklake.llm import (
     jaccard_join,
     line_dedup,
     mixing,
+    personal_data,
     quality_rules,
     sentencepiece_codec,
     sharding,
@@ -150,3 +151,19 @@ def coded_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind the exact patterns find."""
+    docs = read_table(spark, tables_dir, "documents")
+    kinds = F.array(*map(F.lit, (*personal_data.KINDS, "credential")))
+
+    def listed(spans: Column) -> Column:
+        ordered = F.array_sort(F.transform(spans, lambda x: F.struct(F.array_position(kinds, x.kind).alias("at"), x.start, x.end, x.kind)))
+        return F.array_join(F.transform(ordered, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    base = F.filter("spans", lambda x: x.base)
+    count = lambda kind: F.size(F.filter(base, lambda x: x.kind == kind)).cast("bigint").alias(f"n_{kind}")
+    return personal_data.fitted(docs).found(docs).select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
