@@ -42,6 +42,18 @@ def test_missing_ledger_row_fails_gate(spark, tmp_path):
     }
 
 
+def test_a_failed_check_raises_after_its_rows_are_stored(spark, tmp_path):
+    path = str(tmp_path / "failures")
+    with pytest.raises(quality.QualityGateError, match="fct_trajectory_runs.metadata_row_count") as raised:
+        quality.checked(models.build_models(*_tables(spark, with_ledger=False)), quality.LIVE_RULES, path)
+    assert raised.value.failed_rules == ["fct_trajectory_runs.metadata_row_count"]
+    assert quality.read_stored_failures(spark, path).count() == 1
+    assert sorted(r.failures for r in raised.value.results.collect()) == [0] * 19 + [1]
+    results = quality.checked(models.build_models(*_tables(spark, with_ledger=True)), quality.LIVE_RULES, path)
+    assert results.count() == 20 and results.where("not passed or failures > 0").count() == 0
+    assert quality.read_stored_failures(spark, path).count() == 0
+
+
 def test_gate_passes_with_ledger(spark):
     raw, ledger = _tables(spark, with_ledger=True)
     results = models.live_check_results(models.build_models(raw, ledger))

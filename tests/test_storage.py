@@ -128,3 +128,20 @@ def test_views_keep_run_ids_as_text_and_accept_an_empty_warehouse(spark, tmp_pat
     warehouse.publish_views(spark, root)
     for name in ("staging.stg_trajectory_records", "mart.fct_trajectory_runs"):
         assert [(r.run_identifier, r.source_file) for r in spark.table(name).collect()] == [("001", "7.csv")]
+
+
+def test_creating_a_warehouse_again_keeps_its_rows(spark, tmp_path):
+    root = str(tmp_path)
+    warehouse.create_warehouse(spark, root, "fresh_")
+    first = warehouse.warehouse_objects(spark, "fresh_").collect()
+    assert len(first) == 6 and {r.row_count for r in first} == {0}
+    raw = raw_frame(spark, _rows() + _rows()[:1])
+    ledger = ledger_frame(spark, [("x.csv", "007", None, None, 1, dt.datetime(2026, 1, 9, tzinfo=UTC))])
+    schema = spark.table("fresh_raw.trajectory_records").schema
+    warehouse.insert_loads(raw, ledger, "fresh_")
+    warehouse.create_warehouse(spark, root, "fresh_")
+    assert spark.table("fresh_raw.trajectory_records").schema == schema
+    assert_same_rows(spark.table("fresh_raw.trajectory_records").select(raw.columns), spark_rows(raw))
+    assert spark.table("fresh_staging.stg_load_metadata").first().run_identifier == "007"
+    counts = {r.object_name: r.row_count for r in warehouse.warehouse_objects(spark, "fresh_").collect()}
+    assert counts["stg_trajectory_records"] == 4 and counts["fct_trajectory_runs"] == 2

@@ -108,17 +108,17 @@ def _models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 live not-null rules with their failure counts.
+    """The 20 live not-null rules with their failure counts, also of a run that they fail.
 
-    The failing rows are stored in a fresh audit folder; the gate is not
-    applied here (see :func:`quality_gate` and
-    :func:`tracklake.operators.quality.enforce_quality_gate`).
+    The failing rows are stored in a fresh audit folder before the gate decides
+    (see :func:`tracklake.operators.quality.checked`).
     """
     from tracklake.session import work_dir
 
-    path = work_dir(spark, "failures")
-    quality.store_failures(quality.failing_rows(_models(spark, tables_dir), quality.LIVE_RULES), path)
-    return quality.with_passed(quality.failure_counts(quality.read_stored_failures(spark, path), quality.LIVE_RULES))
+    try:
+        return quality.checked(_models(spark, tables_dir), quality.LIVE_RULES, work_dir(spark, "failures"))
+    except quality.QualityGateError as error:
+        return error.results
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,3 +432,23 @@ def publish_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.seed_tables(_raw(spark, tables_dir), _ledger(spark, tables_dir), root)
     warehouse.publish_views(spark, root)
     return warehouse.view_row_counts(spark)
+
+
+def create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create a new warehouse, store the input tables in it and create it again;
+    list its tables and views with their rows after both creations."""
+    from pyspark.sql import functions as F
+
+    from tracklake.plans import warehouse
+    from tracklake.session import work_dir
+
+    root = work_dir(spark, "created")
+    namespace = f"w{root[-12:]}_"
+    warehouse.create_warehouse(spark, root, namespace)
+    empty = warehouse.warehouse_objects(spark, namespace).withColumnRenamed("row_count", "initial_rows").checkpoint()
+    warehouse.insert_loads(_raw(spark, tables_dir), _ledger(spark, tables_dir), namespace)
+    warehouse.create_warehouse(spark, root, namespace)
+    key = ["schema_name", "object_name"]
+    return empty.join(warehouse.warehouse_objects(spark, namespace).select(*key, "row_count"), key).select(
+        *key, "object_type", F.col("column_count").cast("int"), "initial_rows", "row_count"
+    )
