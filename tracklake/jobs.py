@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake import tables
-from tracklake.operators import marts, quality, reports, staging
+from tracklake.operators import marts, quality, reports, staging, tracks
 from tracklake.plans import models as model_plans
 from tracklake.schemas import RUN_KEY, TYPE_KEY
 
@@ -100,6 +100,31 @@ def trajectory_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.trajectory_coverage(fct_trajectory_runs(spark, tables_dir))
 
 
+def distance_traveled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard report: distance travelled per date, area, run and vehicle type."""
+    return tracks.distance_traveled(stg_trajectory_records(spark, tables_dir))
+
+
+def traffic_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard report: vehicles and mean speed per area, run and quarter of an hour."""
+    return tracks.traffic_by_interval(stg_trajectory_records(spark, tables_dir))
+
+
+def fct_vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart of single vehicles."""
+    return tracks.vehicle_tracks(stg_trajectory_records(spark, tables_dir))
+
+
+def traffic_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles, distance, time and mean speed per area, run, hour and map cell."""
+    return tracks.traffic_map(stg_trajectory_records(spark, tables_dir))
+
+
+def resample_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One position per second of every track."""
+    return tracks.resampled_tracks(stg_trajectory_records(spark, tables_dir))
+
+
 # --- quality ---------------------------------------------------------------
 
 
