@@ -55,6 +55,17 @@ def lenient_timestamp_ntz(col: Column) -> Column:
     return F.when(col.rlike(TIMESTAMP_PATTERN), _stamp(col).try_cast("timestamp_ntz"))
 
 
+def fails_staging(field: Column, value: Column) -> Column:
+    """Whether payload text ``value`` of the field named ``field`` makes the staging view fail.
+
+    Absent and empty values never do.  A time has to be a date and a time of day,
+    and both have to exist.
+    """
+    time = value.rlike(TIMESTAMP_FULL_PATTERN) & _stamp(value).try_cast("timestamp_ntz").isNotNull()
+    number = is_number_text(value) & F.trim(value).try_cast(DEC).isNotNull()
+    return value.isNotNull() & (value != "") & ~F.when(field == "time", time).otherwise(number)
+
+
 def _stamp(text: Column) -> Column:
     return F.regexp_replace(text, TIMESTAMP_PATTERN, "$1 $2")
 

@@ -477,3 +477,11 @@ def create_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return empty.join(warehouse.warehouse_objects(spark, namespace).select(*key, "row_count"), key).select(
         *key, "object_type", F.col("column_count").cast("int"), "initial_rows", "row_count"
     )
+
+
+def commit_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the loads of the raw records in a new warehouse, each whole or not at all."""
+    from tracklake.plans import commits
+    from tracklake.session import work_dir
+
+    return commits.commit_loads(_raw(spark, tables_dir), work_dir(spark, "committed"))

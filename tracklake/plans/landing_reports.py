@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.casts import NUMBER_PATTERN, TIMESTAMP_FULL_PATTERN, optional_float_decimal
+from tracklake.functions.casts import fails_staging, optional_float_decimal
 from tracklake.functions.payload import pack_payload
 from tracklake.schemas import STANDARD_FIELDS
 from tracklake.sources import landing
@@ -106,10 +106,8 @@ def optional_float_failures(read: LandingRead) -> DataFrame:
 
 def cast_failures(read: LandingRead) -> DataFrame:
     """Payload measurement and time texts the staging view would fail on."""
-    vals = _field_values(read.records(), ["lat", "lon", "speed", "lon_acc", "lat_acc", "time"])
-    v = F.col("value")
-    bad = F.when(F.col("field_name") == "time", ~v.rlike(TIMESTAMP_FULL_PATTERN)).otherwise(~v.rlike(NUMBER_PATTERN))
-    return vals.filter(v.isNotNull() & (v != "") & bad)
+    values = _field_values(read.records(), ["lat", "lon", "speed", "lon_acc", "lat_acc", "time"])
+    return values.filter(fails_staging(F.col("field_name"), F.col("value")))
 
 
 def file_row_counts(read: LandingRead) -> DataFrame:
