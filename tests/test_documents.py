@@ -99,3 +99,16 @@ def test_export_writes_redacted_documents(spark, tmp_path):
     assert sorted((r.kind, r.doc_id) for r in back) == [("dashboard", "31"), ("query", "0"), ("query", "10"), ("query", "8")]
     text = " ".join(r.body for r in back)
     assert "board-value" not in text and "widget-value" not in text and "q-key" not in text
+
+
+def test_numbers_and_key_order_are_kept(spark):
+    body = '{"\uFF21":1,"\U0001D11E":2,"a":[100000000000000000000.5,1.50,1e400,-0,' + "9" * 50 + ',{"Token":1}],"bad":"\\ud800"}'
+    other = '{"a":[100000000000000000000.50,1.5,10E399,0,' + "9" * 50 + ',{"Token":1}],"bad":"\\ud800","\uFF21":1,"\U0001D11E":2}'
+    docs = spark.createDataFrame([("query", "1", body), ("query", "2", other), ("query", "3", None)], "kind string, doc_id string, body string")
+    redacted = [r.body for r in documents.redact(docs).collect()]
+    assert redacted[0] == '{"a":[100000000000000000000.5,1.50,1e400,-0,' + "9" * 50 + ',{}],"bad":"\\ud800","\uFF21":1,"\U0001D11E":2}'
+    canonical = [r.body for r in documents.canonical(docs).collect()]
+    assert canonical[0] == canonical[1] and canonical[2] is None and '"\uFF21":1,"\U0001D11E":2}' in canonical[0] and "9" * 50 in canonical[0]
+    assert json.loads(canonical[0]) == json.loads(body)
+    again = documents.canonical(docs.withColumn("body", documents.docfn.canonical_json(docs.body))).collect()
+    assert [r.body for r in again] == canonical

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import MAX_EMAX, MAX_PREC, MIN_EMIN, Context, Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -12,54 +13,66 @@ SECRET_KEYS = frozenset({"api_key", "secret", "token", "password"})
 """Object keys removed by redaction, compared lower-cased and whole."""
 
 
-def canonical_json(body: Column) -> Column:
-    """Compact JSON with object keys sorted at every depth, arrays in order.
+def _writer(dropped: frozenset[str], written_numbers: bool):
+    """A function that writes JSON text again: compact, keys in code point order, members ``dropped`` left out.
 
-    A variant stores object fields sorted by key, so writing a parsed variant
-    back gives the canonical text entirely inside the JVM.
+    With ``written_numbers`` numbers keep their text; otherwise equal numbers get
+    equal text, without loss of digits.  The functions are nested so that Spark
+    ships them to Python workers by value; executors need no installed copy of
+    this package.
     """
-    return F.to_json(F.parse_json(body))
 
+    class Number(str):
+        """A number as text, so that no digit is lost."""
 
-def _redactor():
-    """Build the redaction function.
+    def number(text):
+        value = Decimal(text)
+        short = repr(float(text))
+        return Number(short if short not in ("inf", "-inf") and Decimal(short) == value else f"{value.normalize(exact):e}")
 
-    The functions are nested so that Spark ships them to Python workers by
-    value; executors need no installed copy of this package.
-    """
-    secret = SECRET_KEYS
+    def kept(pairs):
+        return {key: value for key, value in pairs if key.lower() not in dropped}
 
-    def without_secrets(pairs):
-        return {key: value for key, value in pairs if key.lower() not in secret}
+    def quoted(text):
+        return json.dumps(text, ensure_ascii=any("\ud800" <= c <= "\udfff" for c in text))
 
-    def redact_text(text):
-        # Secret members are dropped while parsing: the pairs hook runs for
-        # every object, including objects inside arrays, so no separate
-        # traversal is needed.  The result is compact JSON with sorted keys.
-        if text is None:
-            return None
-        doc = json.loads(text, object_pairs_hook=without_secrets)
-        return json.dumps(doc, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    def written(value):
+        if isinstance(value, Number):
+            return value
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{quoted(key)}:{written(value[key])}" for key in sorted(value)) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(written, value)) + "]"
+        return quoted(value) if isinstance(value, str) else json.dumps(value)
 
-    return redact_text
+    exact = Context(prec=MAX_PREC, Emax=MAX_EMAX, Emin=MIN_EMIN)
+    decimal = Number if written_numbers else number
+    whole = Number if written_numbers else lambda text: Number("0" if text == "-0" else text)
+    read = lambda text: json.loads(text, object_pairs_hook=kept, parse_float=decimal, parse_int=whole)
+    return lambda text: None if text is None else written(read(text))
 
 
-redact_text = _redactor()
+redact_text = _writer(SECRET_KEYS, written_numbers=True)
 """Remove secret-named members at any depth from one JSON text."""
 
 
-def _redact_udf():
-    redact_one = _redactor()
+def _rewritten(body: Column, dropped: frozenset[str], written_numbers: bool) -> Column:
+    write = _writer(dropped, written_numbers)
+
+    def rewrite(bodies: pd.Series) -> pd.Series:
+        return bodies.map(write)
 
-    def redact_batch(bodies: pd.Series) -> pd.Series:
-        return bodies.map(redact_one)
+    return F.pandas_udf(rewrite, "string")(body)
 
-    return F.pandas_udf(redact_batch, "string")
+
+def canonical_json(body: Column) -> Column:
+    """Compact JSON with object keys sorted at every depth, arrays in order; equal documents give equal text."""
+    return _rewritten(body, frozenset(), written_numbers=False)
 
 
 def redact_secrets(body: Column) -> Column:
-    """Arrow-batched redaction of a JSON text column (see :func:`redact_text`)."""
-    return _redact_udf()(body)
+    """``body`` without secret-named members at any depth (see :func:`redact_text`)."""
+    return _rewritten(body, SECRET_KEYS, written_numbers=True)
 
 
 def widget_query_ids(body: Column) -> Column:
