@@ -82,13 +82,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     regions = stored(regions, folder, "regions")
     traits = distinct.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch")
     regions = stored(regions.join(traits, "node").withColumn("cell", F.col("node")), folder, "cells-0")
-    sets = _stored_sets(texts, regions.select(F.col("node").alias("doc_id")).distinct(), words, folder)
 
     links = copies.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
     for step in range(1, PIVOT_PASSES + 2):
         found = _across(regions, percent) if step > PIVOT_PASSES else _to_pivots(regions, percent, step)
         pairs = stored(found.distinct(), folder, f"pairs-{step}")
-        close = stored(_confirmed(pairs, sets, percent), folder, f"links-{step}")
+        close = stored(_confirmed(pairs, texts, words, percent), folder, f"links-{step}")
         links = links.union(close.select("a", "b"))
         if step <= PIVOT_PASSES:
             touching = close.select(F.col("cell_a").alias("a"), F.col("cell_b").alias("b"))
@@ -184,8 +183,11 @@ def _still_divided(regions: DataFrame) -> DataFrame:
     return regions.join(cells.where("low < high").select("region"), "region", "left_semi")
 
 
-def _stored_sets(texts: DataFrame, ids: DataFrame, words: int, folder: str) -> DataFrame:
-    """The shingle sets of the documents that ``ids`` names: ``node`` and ``shingles``."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose shingle sets, made again from the texts, are similar enough.
+
+    Few pairs get here, so they go to the texts, and only the sets they name are shuffled.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,13 +195,10 @@ def _stored_sets(texts: DataFrame, ids: DataFrame, words: int, folder: str) -> D
                 found = shingle_set(text.as_py(), words).view(np.int64)
                 yield pa.RecordBatch.from_pydict({"node": [doc_id.as_py()], "shingles": [found]})
 
-    ids = small(stored(ids, folder, "ids"))
-    made = texts.join(ids, "doc_id", "left_semi").mapInArrow(sets, "node bigint, shingles array<bigint>")
-    return stored(made, folder, "sets")
-
+    def of(end: str) -> DataFrame:
+        named = small(pairs.select(F.col(end).alias("doc_id")).distinct())
+        return texts.join(named, "doc_id", "left_semi").mapInArrow(sets, "node bigint, shingles array<bigint>")
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    both = of("a").toDF("a", "x").join(small(pairs), "a").join(of("b").toDF("b", "y"), "b")
     shared = both.select(*pairs.columns, F.size(F.array_intersect("x", "y")).alias("same"), F.expr("size(x) + size(y) total"))
     return shared.where(f"100 * same >= {percent} * (total - same)").select(pairs.columns).distinct()
