@@ -1,6 +1,7 @@
 """Quality rules, line removal, exact deduplication and tokenizing against plain Python."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -56,6 +57,32 @@ def test_small_sites_lose_their_frame_but_no_copied_article(spark):
     assert got == {i: f"story {i}" if host == "framed" else "\n".join(lines) for i, host, lines in pages}
 
 
+def test_one_rule_for_sites_of_every_size(spark):
+    """Against a plain count; the bound is the root of the equation that Wilson's interval solves."""
+    def surely(n, pages):
+        low, high = 0.0, n / pages
+        for _ in range(60):
+            p = (low + high) / 2
+            low, high = (p, high) if n / pages - p > line_dedup.CERTAINTY * (p * (1 - p) / pages) ** 0.5 else (low, p)
+        return low
+
+    rng = random.Random(6)
+    pages = []
+    for host, size in enumerate([1, 2, 3, 4, 5, 5, 8, 13, 40, 150]):
+        shares = [rng.random() for _ in range(12)]
+        pages += [(f"h{host}", [f"line {k}" for k, share in enumerate(shares) if rng.random() < share] + [f"own {i}"] * 2) for i in range(size)]
+    pages += [("five", ["menu" if i < 4 else "none", f"story {i}"]) for i in range(5)]
+    pages += [("copies", ["an article", "its end"])] * 30 + [("copies", [f"page {i}"]) for i in range(9)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id bigint, host string, lines array<string>")
+    got = {r.page_id: r.text for r in line_dedup.without_boilerplate(rows).collect()}
+    different = {(host, tuple(lines)) for host, lines in pages}
+    total, having = Counter(h for h, _ in different), Counter((h, line) for h, lines in different for line in set(lines))
+    for i, (host, lines) in enumerate(pages):
+        kept = [x for x in lines if having[host, x] < 2 or surely(having[host, x], total[host]) <= line_dedup.RATIO]
+        assert got[i] == "\n".join(kept), (host, lines)
+    assert got[len(pages) - 1] == "page 8" and "menu" not in got[pages.index(("five", ["menu", "story 0"]))]
+
+
 def test_html_lines(spark):
     html = "<p>One <b>two</b></p><script>var t='</p>'</script><!-- no -->\nThree<br>"
     row = spark.createDataFrame([(html,)], "html string").select(line_dedup.html_lines(F.col("html"))).first()

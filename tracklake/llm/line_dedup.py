@@ -9,7 +9,8 @@ from tracklake.llm.storage import stored
 from tracklake.session import work_dir
 
 RATIO = 0.3
-LEAST_PAGES = 5
+#: One-sided 99% point of the normal distribution.
+CERTAINTY = 2.326
 
 
 def html_lines(html: Column) -> Column:
@@ -23,17 +24,25 @@ def url_host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url.cast("string"), r"(?s)^.*?://([^/?#]*)", 1), F.lit("")))
 
 
-def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Drop the lines found on more than ``ratio`` of their host's pages.
+def least_share(n: Column, pages: Column, certainty: float = CERTAINTY) -> Column:
+    """Wilson's lower bound of the share of a site's pages that have a line, seen on ``n`` of ``pages``."""
+    share, doubt = n / pages, certainty**2 / pages
+    return (share + doubt / 2 - F.sqrt(doubt * (share * (1 - share) + doubt / 4))) / (1 + doubt)
+
+
+def without_boilerplate(pages: DataFrame, ratio: float = RATIO) -> DataFrame:
+    """Drop the lines that more than ``ratio`` of their host's pages surely have.
 
     ``pages`` has ``page_id``, ``host`` and ``lines`` (array of strings); other
     columns are ignored.  Returns a row per row: ``page_id``, ``host``,
-    ``n_lines``, ``n_dropped`` and ``text``, the remaining lines in order.  A
-    line also has to be on ``least_pages`` pages or more.  On a host of fewer
-    pages it has to be on all of them, two at least, and a page that would lose
-    more than half of its text keeps every line: it is then rather a copy of an
-    article than a frame around one.  A null host is a host of its own, and null
-    lines are none.
+    ``n_lines``, ``n_dropped`` and ``text``, the remaining lines in order.
+
+    One rule serves hosts of every size: the lower confidence bound of a line's
+    share of the pages has to exceed ``ratio``, and the line has to be on two
+    pages.  The bound nears the share itself as a host grows.  Of 5 pages 4 are
+    enough, while 2 of 2 are not, as they may be versions of one article.  Pages with equal lines count once, so copies of an article do not
+    turn its text into boilerplate.  Null hosts are counted with the empty host,
+    and null lines are none.
 
     A page has its lines once each in the counts, so at most (mean lines a page)
     / ``ratio`` lines of a host can be dropped.  That short list is joined to the
@@ -43,20 +52,16 @@ def without_boilerplate(pages: DataFrame, ratio: float = RATIO, least_pages: int
     host, lines = F.coalesce(F.col("host"), F.lit("")), F.coalesce(F.col("lines"), F.array().cast("array<string>"))
     rows = pages.select("page_id", F.col("host").alias("own_host"), host.alias("host"), lines.alias("lines"))
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
+    different = rows.select("host", F.xxhash64("lines").alias("page"), hashes.alias("hashes")).dropDuplicates(["host", "page"])
     # The null entry counts the page itself, in the same shuffle as its lines.
-    counted = rows.select("host", F.explode(F.array_append(hashes, F.lit(None))).alias("line"))
-    counted = stored(
-        counted.groupBy("host", "line").agg(F.count("*").alias("n")).where(f"n >= {min(2, least_pages)}"), folder, "counts"
-    )
+    counted = different.select("host", F.explode(F.array_append("hashes", F.lit(None))).alias("line"))
+    counted = stored(counted.groupBy("host", "line").agg(F.count("*").alias("n")).where("n >= 2"), folder, "counts")
     totals = counted.where("line is null").select("host", F.col("n").alias("pages"))
-    few = F.col("pages") < least_pages
-    often = F.when(few, F.col("n") == F.col("pages")).otherwise((F.col("n") >= least_pages) & (F.col("n") > ratio * F.col("pages")))
+    often = least_share(F.col("n"), F.col("pages")) > ratio
     common = counted.where("line is not null").join(totals, "host").where(often)
-    common = stored(common.groupBy("host", few.alias("few")).agg(F.collect_list("line").alias("common")), folder, "common")
+    common = stored(common.groupBy("host").agg(F.collect_list("line").alias("common")), folder, "common")
     listed = F.coalesce("common", F.array().cast("array<bigint>"))
-    other = F.filter("lines", lambda line: ~F.array_contains(listed, F.xxhash64(line)))
-    size = lambda lines: F.length(F.array_join(lines, ""))
-    kept = F.when(F.col("few") & (2 * size(other) < size("lines")), F.col("lines")).otherwise(other)
+    kept = F.filter("lines", lambda line: ~F.array_contains(listed, F.xxhash64(line)))
     return (
         rows.join(common, "host", "left")
         .select("page_id", F.col("own_host").alias("host"), F.size("lines").alias("n_lines"), kept.alias("kept"))
