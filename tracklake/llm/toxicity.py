@@ -18,7 +18,6 @@ from tracklake.llm.storage import small, stored
 from tracklake.session import work_dir
 
 TRAIN_ROWS = 20_000
-LEXICON_TERMS = 5_000
 STEM = 5
 _FEATURES = ("hits", "density", "terms", "addressed", "capitals", "punctuation", "obfuscated", "length")
 #: Second-person pronouns of English, German, French and Spanish.
@@ -42,18 +41,31 @@ class ToxicityModel:
         return self.scale.transform(raw.select("doc_id", "raw")).select("doc_id", score.alias("score"))
 
 
+class ConstantModel:
+    """What can be said without examples of both kinds: every text has the same score."""
+
+    def __init__(self, score: float):
+        self.score = score
+
+    def scored(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and the ``score`` of all texts."""
+        return docs.select(F.col("doc_id").cast("bigint"), F.lit(self.score).alias("score"))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: a fifth of all, by its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fitted(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> ToxicityModel:
+def fitted(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> ToxicityModel | ConstantModel:
     """Learn from the labelled documents that are not held out.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``;
     rows where one of these is null are left out.  Of more than ``train_rows``
-    documents, about that many are drawn by a hash of their id.  Without a toxic
-    and a clean document among them there is nothing to learn, which is an error.
+    documents, about that many are drawn by a hash of their id.  A quarter of
+    them, which the trees don't see, calibrates the scores.  Without toxic and
+    clean documents in both parts there is nothing to learn: all texts then score
+    the share of toxic ones, or 0 if no document is labelled.
     """
     folder = work_dir(docs.sparkSession, "toxicity")
     known = labels.select("doc_id", F.col("toxic").cast("double").alias("label")).dropna()
@@ -62,25 +74,27 @@ def fitted(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) ->
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0)
     rows = docs.select("doc_id", "text").dropna()
     rows = stored(rows.join(small(known), "doc_id"), folder, "train")
+    calibration = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
+    kinds = rows.groupBy(calibration.alias("part")).agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).collect()
+    if len(kinds) < 2 or not all(0 < part.toxic < part.n for part in kinds):
+        return ConstantModel(sum(part.toxic for part in kinds) / max(1, sum(part.n for part in kinds)))
     lexicon = toxic_terms(rows)
     features = stored(text_features(rows.select("doc_id", "text"), lexicon).join(known, "doc_id"), folder, "features")
-    calibration = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=5, cacheNodeIds=False).fit(_assembled(features.where(~calibration)))
-    scale = IsotonicRegression(featuresCol="raw").fit(_trees_say(trees, features).select("label", "raw"))
+    scale = IsotonicRegression(featuresCol="raw").fit(_trees_say(trees, features.where(calibration)).select("label", "raw"))
     return ToxicityModel(lexicon, trees, scale)
 
 
-def toxic_terms(rows: DataFrame, most: int = LEXICON_TERMS) -> frozenset[str]:
+def toxic_terms(rows: DataFrame) -> frozenset[str]:
     """Words and word beginnings that toxic texts use far more often than chance allows.
 
     With toxic texts at a rate r, a term's k toxic texts out of n are compared
     with r by a bound on the binomial tail.  The bound has to stay below a
-    hundredth for all terms together.  The strongest ``most`` terms are taken.
+    hundredth for all terms together.  ``rows`` are the bounded training rows,
+    with toxic and clean ones among them, so the terms are bounded too.
     """
     texts = rows.select("label", F.array_distinct(F.flatten(F.transform(_words(F.col("text")), _terms))).alias("terms"))
     total = rows.agg(F.avg("label").alias("rate"), F.count("*").alias("n")).first()
-    if not total["n"] or not 0 < total["rate"] < 1:
-        raise ValueError("training needs toxic and clean documents")
     counts = texts.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("n"), F.avg("label").alias("share")
     )
@@ -91,8 +105,7 @@ def toxic_terms(rows: DataFrame, most: int = LEXICON_TERMS) -> frozenset[str]:
     strength = (F.col("n") * chance).alias("strength")
     likely = counts.where(F.col("share") > max(0.5, 2 * total["rate"] if total["rate"] < 0.4 else 0.8)).select("term", strength)
     least = math.log(100 * max(1, counts.count()))
-    found = likely.where(F.col("strength") > least).orderBy(F.desc("strength"), "term").limit(most)
-    return frozenset(row["term"] for row in found.collect())
+    return frozenset(row["term"] for row in likely.where(F.col("strength") > least).collect())
 
 
 def _words(text: Column) -> Column:
@@ -131,9 +144,9 @@ def features(text: str, lexicon: frozenset[str]) -> tuple[float, ...]:
     near = sum(1 for i in at if not _YOU.isdisjoint(words[max(0, i - 5) : i + 6]))
     letters = max(1, len(text))
     return (
-        min(50.0, len(at)),
+        float(len(at)),
         len(at) / count,
-        min(50.0, len({words[i] for i in at})),
+        float(len({words[i] for i in at})),
         near / max(1, len(at)),
         len(_CAPITALS.findall(text)) / letters,
         len(_SIGNS.findall(text)) / letters,
