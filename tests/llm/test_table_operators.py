@@ -1,5 +1,6 @@
 """Archives, URL rules, mixing, toxicity and sharding on small made-up tables."""
 
+import gzip
 import hashlib
 import random
 from base64 import b32encode
@@ -27,6 +28,37 @@ def test_archives_return_every_page_and_one_payload_for_equal_ones(spark, tmp_pa
         assert row.payload is None if revisit else bytes(row.payload) == payload
     only = warc.warc_reader(spark, str(tmp_path)).where("record_type = 'revisit'")
     assert {r.record_id for r in only.collect()} == {"urn:page:1", "urn:page:4"}
+    bare = warc.warc_reader(spark, str(tmp_path), payloads=False).collect()
+    assert {r.record_id: r.asDict() for r in bare} == {k: {**r.asDict(), "payload": None} for k, r in found.items()}
+
+
+def test_compressed_archives_of_others_are_read(spark, tmp_path):
+    """Made-up records: a member each, one without a content length, one that is no HTTP message."""
+    def member(kind, content, block):
+        return gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    (tmp_path / "crawl.warc.gz").write_bytes(
+        member("warcinfo", "application/warc-fields", b"a: b\r\n") + member("response", "application/http; msgtype=response", http + b"\r\nbody\n")
+        + member("response", "application/http; msgtype=response", http)
+    )
+    for payloads in (True, False):
+        got = [(r.record_type, r.payload_bytes, r.payload and bytes(r.payload)) for r in warc.warc_reader(spark, str(tmp_path), payloads).collect()]
+        texts = [b"a: b\r\n", b"\r\nbody\n", b""] if payloads else [None] * 3
+        kinds = zip(["warcinfo", "response", "response"], [6, 7, 0], strict=True)
+        assert got == [(kind, size, text) for (kind, size), text in zip(kinds, texts, strict=True)]
+
+
+def test_archive_paths_without_a_scheme_are_on_the_default_file_system(spark):
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert warc._qualified(spark, "/shared/a") == "file:///shared/a" and warc._qualified(spark, "s3://b/a") == "s3://b/a"
+    conf.set("fs.defaultFS", "viewfs://pages/")
+    conf.set("fs.viewfs.mounttable.pages.link./shared", "file:///tmp")
+    try:
+        assert warc._qualified(spark, "/shared/a") == "viewfs://pages/shared/a"
+    finally:
+        conf.set("fs.defaultFS", before)
 
 
 def test_longest_rule_that_fits_wins(spark):
@@ -105,3 +137,11 @@ def test_toxicity_finds_insults_it_was_not_shown(spark):
     held = [r.doc_id for r in docs.where(toxicity.held_out(F.col("doc_id"))).collect()]
     right = [(got[i] >= 0.5) == bool(labels[i][1]) for i in held if i < 1200]
     assert len(got) == 1202 and sum(right) >= 0.97 * len(right) > 100 and got[5000] < 0.5
+
+
+def test_without_examples_of_both_kinds_all_texts_score_alike(spark):
+    docs = spark.createDataFrame([(i, "some text") for i in range(40)] + [(None, None)], "doc_id bigint, text string")
+    for toxic, score in ((None, 0.0), (0, 0.0), (1, 1.0)):
+        labels = spark.createDataFrame([(i, toxic) for i in range(40)], "doc_id bigint, toxic int")
+        got = toxicity.fitted(docs, labels).scored(docs).collect()
+        assert len(got) == 41 and {r.score for r in got} == {score}

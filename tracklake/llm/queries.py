@@ -66,7 +66,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'warc')}/archives"
     warc.archive_pages(read_table(spark, tables_dir, "pages"), path)
     page = lambda column: F.expr(f"try_cast(substring({column}, 10) AS bigint)")
-    return warc.warc_reader(spark, path).select(
+    return warc.warc_reader(spark, path, payloads=False).select(
         page("record_id").alias("page_id"),
         "payload_bytes",
         F.substring("payload_digest", 6, 32).alias("payload_digest"),

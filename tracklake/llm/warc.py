@@ -2,12 +2,14 @@
 
 Reading lists the files of a folder, groups small ones into partitions, and
 reads each record's header first.  Where a filter on the record's type, target
-or digest rules it out, the reader seeks past the payload without reading it.
+or digest rules it out, or only headers are wanted, the reader seeks past the
+payload without decoding it.  Archives may be compressed (``.warc.gz``).
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -58,7 +60,7 @@ class WarcSource(DataSource):
         return _SCHEMA
 
     def reader(self, schema) -> WarcReader:
-        return WarcReader(self.options["path"])
+        return WarcReader(self.options["path"], self.options.get("payloads", "true") == "true")
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -73,8 +75,8 @@ class Files(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str):
-        self.path = path
+    def __init__(self, path: str, payloads: bool):
+        self.path, self.payloads = path, payloads
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
@@ -94,7 +96,7 @@ class WarcReader(DataSourceReader):
         names = {name for part in listed for name in part} if listed else None
         groups, held = [[]], 0
         for file in sorted(found, key=lambda f: f.path):
-            if file.base_name.endswith(".warc") and (names is None or file.base_name in names):
+            if file.base_name.endswith((".warc", ".warc.gz")) and (names is None or file.base_name in names):
                 if groups[-1] and held + file.size > PARTITION_BYTES:
                     groups, held = [*groups, []], 0
                 groups[-1].append(file.path)
@@ -105,11 +107,15 @@ class WarcReader(DataSourceReader):
         system, _ = fs.FileSystem.from_uri(_uri(self.path))
         for path in partition.paths:
             with system.open_input_file(path) as source:
-                yield from records(io.BufferedReader(source, 1 << 20), self.wanted)
+                plain = gzip.GzipFile(fileobj=source) if path.endswith(".gz") else source
+                yield from records(io.BufferedReader(plain, 1 << 20), self.wanted, self.payloads)
 
 
-def records(stream: io.BufferedReader, wanted: dict[str, set]) -> Iterator[tuple]:
-    """The records whose headers have the ``wanted`` values, in the source's columns."""
+def records(stream: io.BufferedReader, wanted: dict[str, set], payloads: bool = True) -> Iterator[tuple]:
+    """The records whose headers have the ``wanted`` values, in the source's columns.
+
+    Without ``payloads``, these are null and their digests are not verified.
+    """
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"no WARC record where one should start: {version[:40]!r}")
@@ -121,14 +127,18 @@ def records(stream: io.BufferedReader, wanted: dict[str, set]) -> Iterator[tuple
         if any(row[column] not in values for column, values in wanted.items()):
             stream.seek(length + 4, io.SEEK_CUR)
             continue
-        block = stream.read(length)
-        stream.read(4)
-        payload, size = block, len(block)
+        size = left = length
         if headers.get("content-type", "").startswith("application/http"):
-            body = io.BytesIO(block)
-            body.readline()
-            size = int(_headers(body).get("content-length", -1))
-            payload = body.read()
+            http = io.BytesIO(_http_header(stream, length))
+            http.readline()
+            left = length - len(http.getbuffer())
+            size = int(_headers(http).get("content-length", left))
+        if not payloads:
+            stream.seek(left + 4, io.SEEK_CUR)
+            yield (*row.values(), size, None)
+            continue
+        payload = stream.read(left)
+        stream.read(4)
         if row["record_type"] == "revisit":
             payload = None
         elif row["payload_digest"] not in (None, f"sha1:{_base32(hashlib.sha1(payload).digest())}"):
@@ -136,6 +146,16 @@ def records(stream: io.BufferedReader, wanted: dict[str, set]) -> Iterator[tuple
         yield (*row.values(), size, payload)
 
 
+def _http_header(stream: io.BufferedReader, length: int) -> bytes:
+    """The lines of a block of ``length`` bytes up to the first empty one, which is included."""
+    found = b""
+    while len(found) < length and (line := stream.readline(length - len(found))):
+        found += line
+        if not line.rstrip(b"\r\n"):
+            break
+    return found
+
+
 def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     found = {}
     while line := stream.readline().rstrip(b"\r\n"):
@@ -203,11 +223,23 @@ def _uri(path: str) -> str:
     return path if ":" in path.split("/")[0] else f"file://{path}"
 
 
-def warc_reader(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archives in ``path``; filters on header columns are pushed down."""
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the cluster's default file system, if it has none."""
+    if ":" in path.split("/")[0]:
+        return path
+    system = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
+    found = system.makeQualified(spark._jvm.org.apache.hadoop.fs.Path(path)).toString()
+    return _uri(found.removeprefix("file:"))
+
+
+def warc_reader(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """The records of the archives in ``path``; filters on header columns are pushed down.
+
+    Without ``payloads``, only headers are decoded, and ``payload`` is null.
+    """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").load(path)
+    return spark.read.format("warc").option("payloads", str(payloads).lower()).load(_qualified(spark, path))
 
 
 def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> None:
@@ -242,7 +274,7 @@ def archive_pages(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         F.when(revisit, F.concat(F.lit("urn:page:"), F.col("response"))).alias("refers_to"),
         "payload_bytes",
         F.when(~revisit, F.col("payload")).alias("payload"),
-    ).write.format("warc").mode("append").save(path)
+    ).write.format("warc").mode("append").save(_qualified(spark, path))
 
 
 def _base32_of_hex(digest):
