@@ -485,3 +485,33 @@ def commit_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tracklake.session import work_dir
 
     return commits.commit_loads(_raw(spark, tables_dir), work_dir(spark, "committed"))
+
+
+def load_wide_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the wide recordings into a warehouse that holds the ledger; return
+    the new records as the staging view shows them."""
+    from tracklake.plans import wide_load
+    from tracklake.session import work_dir
+    from tracklake.sources import raw_layer
+
+    root = work_dir(spark, "wide-load")
+    raw_layer.append_ledger(_ledger(spark, tables_dir), root)
+    records = staging.stg_trajectory_records(wide_load.load_wide_recordings(_wide(spark, tables_dir), root))
+    return records.drop("dataset_date", "area", "raw_payload", "loaded_at")
+
+
+# --- checks before reports change --------------------------------------------
+
+
+def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed in each file that was loaded again under another run."""
+    from tracklake.operators import run_changes
+
+    return run_changes.compare_runs(_raw(spark, tables_dir))
+
+
+def find_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas and vehicle types written in several ways, with one suggested spelling."""
+    from tracklake.operators import spellings
+
+    return spellings.spelling_variants(staging.stg_trajectory_records(_raw(spark, tables_dir)))
