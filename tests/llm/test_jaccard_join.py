@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tracklake.llm.jaccard_join import similar_documents
+from tracklake.llm.jaccard_join import _united, similar_documents
 
 
 def expected_groups(rows, words, percent):
@@ -62,3 +62,21 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, similar_documents(docs, 3, 90).collect()), key=str)
     assert got == [(1, 1, 1), (2, 1, 1), (2, 2, 1), (2, 2, 1), (None, 2, None), (None, 2, None)]
     assert similar_documents(docs.limit(0)).collect() == []
+
+
+def test_regions_of_one_family_are_united_without_losing_a_pair(spark, tmp_path):
+    rng = random.Random(4)
+    members = {region: rng.sample(range(40), 35) for region in range(200)} | {900: [1, 70], 901: [70, 71]}
+
+    def pairs(rows):
+        held = {}
+        for region, node in rows:
+            held.setdefault(region, set()).add(node)
+        found = [(a, b) for nodes in held.values() for a in nodes for b in nodes if a < b]
+        return len(found), set(found)
+
+    rows = [(region, node) for region, nodes in members.items() for node in nodes]
+    regions = spark.createDataFrame(rows, "region bigint, node bigint")
+    looked_at, wanted = pairs(rows)
+    left, kept = pairs(_united(regions, str(tmp_path), 1).collect())
+    assert kept >= wanted and left < looked_at / 10

@@ -6,11 +6,13 @@ exact signatures (``set_signatures``): each signature is a region, a document
 lies in every region where it could meet a partner, and most regions hold one
 document only.  Inside the others the metric does the work:
 
-1. Each region takes a pivot.  Documents within the linking distance of it form
+1. Near copies share hundreds of regions with slightly different members.  Such
+   regions are united, so that a pair is looked at a few times at most.
+2. Each region takes a pivot.  Documents within the linking distance of it form
    its cell.  Cells that touch are merged, and pairs inside a merged cell are
    never looked at again, so a group of n near copies costs about n comparisons.
-2. The regions that still hold several cells are divided again by new pivots.
-3. What is left is joined across the cells of each region.
+3. The regions that still hold several cells are divided again by new pivots.
+4. What is left is joined across the cells of each region.
 
 Two bounds spare comparisons without losing a pair.  Both are triangle
 inequalities: the distances of two sets from the empty set (their sizes) and
@@ -33,6 +35,7 @@ from tracklake.llm.storage import small, stored
 from tracklake.session import work_dir
 
 PIVOT_PASSES = 3
+UNITING_PASSES = 3
 _BATCH_SHINGLES = 200_000
 _KEY = ["n_shingles", "set_a", "set_b"]
 _SET = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"
@@ -80,6 +83,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         .distinct()
     )
     regions = stored(regions, folder, "regions")
+    for step in range(1, UNITING_PASSES + 1):
+        regions = stored(_united(regions, f"{folder}/united-{step}", step), folder, f"regions-{step}")
     traits = distinct.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch")
     regions = stored(regions.join(traits, "node").withColumn("cell", F.col("node")), folder, "cells-0")
 
@@ -148,6 +153,24 @@ def _signatures(percent: int):
     return made
 
 
+def _united(regions: DataFrame, folder: str, step: int) -> DataFrame:
+    """``regions`` (region, node), in which those that overlap much are made one.
+
+    Regions are united if they have the same member of lowest random rank and their
+    union has no more pairs than they have together.  All pairs stay, as a union
+    holds every member of its regions.
+    """
+    lowest = F.min_by("node", F.xxhash64("node", F.lit(step))).alias("pivot")
+    heads = stored(regions.groupBy("region").agg(lowest, F.count(F.lit(1)).cast("double").alias("n")), folder, "heads")
+    unions = stored(regions.join(small(heads), "region").select("pivot", "node").distinct(), folder, "unions")
+    apart = heads.groupBy("pivot").agg(F.sum(F.col("n") * F.col("n")).alias("apart"))
+    sizes = unions.groupBy("pivot").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    fit = small(stored(sizes.join(apart, "pivot").where("n * n <= apart").select("pivot"), folder, "fit"))
+    single = heads.join(fit, "pivot", "left_anti").select("region")
+    united = unions.join(fit, "pivot", "left_semi").select(F.xxhash64("pivot", F.lit(step)).alias("region"), "node")
+    return united.union(regions.join(single, "region", "left_semi"))
+
+
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of x and y leave room for ``percent`` similarity."""
     apart = "aggregate(zip_with(x.sketch, y.sketch, (p, q) -> abs(p - q)), 0, (s, d) -> s + d)"
