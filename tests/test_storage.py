@@ -70,6 +70,14 @@ def test_upserts_equal_full_rebuild_and_are_idempotent(spark, tmp_path):
     assert_same_rows(merge.read_run_mart(spark, path), spark_rows(full))
 
 
+def test_an_upsert_writes_few_files_for_many_loads(spark, tmp_path):
+    rows = [raw_row(f"{i}.csv", "001", 1, record("1", "car", "1", "1", "2026-01-01T00:00:00")) for i in range(60)]
+    raw, path = raw_frame(spark, rows), tmp_path / "mart"
+    merge.upsert_run_mart(raw, raw, ledger_frame(spark, []), str(path))
+    assert merge.read_run_mart(spark, str(path)).count() == 60
+    assert len(list(path.rglob("*.parquet"))) < 30
+
+
 def test_streaming_mart_survives_restart(spark, tmp_path):
     raw = raw_frame(spark, _rows())
     staging_dir, arrivals = str(tmp_path / "staged"), str(tmp_path / "arrivals")
