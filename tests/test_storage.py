@@ -13,6 +13,7 @@ from helpers import UTC, ledger_frame, raw_frame, raw_row, record
 from tracklake.operators import marts, staging
 from tracklake.plans import merge, warehouse
 from tracklake.sources import jdbc, raw_layer
+from tracklake.streaming import landing as landing_stream
 from tracklake.streaming import marts as mart_stream
 
 
@@ -78,6 +79,19 @@ def test_an_upsert_writes_few_files_for_many_loads(spark, tmp_path):
     assert len(list(path.rglob("*.parquet"))) < 30
 
 
+def test_streams_take_small_files_together(spark, tmp_path):
+    records, landing = tmp_path / "records", tmp_path / "landing"
+    raw_frame(spark, _rows()).repartition(3).write.parquet(str(records))
+    landing.mkdir()
+    for i in range(20):
+        (landing / f"{i}.csv").write_text("track_id\n1\n")
+    for stream in (mart_stream.raw_record_stream(spark, str(records)), landing_stream.landing_line_stream(spark, str(landing))):
+        sizes = []
+        query = stream.writeStream.option("checkpointLocation", str(tmp_path / f"ckpt-{stream.columns[0]}")).trigger(availableNow=True)
+        query.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+        assert len(sizes) == 1
+
+
 def test_streaming_mart_survives_restart(spark, tmp_path):
     raw = raw_frame(spark, _rows())
     staging_dir, arrivals = str(tmp_path / "staged"), str(tmp_path / "arrivals")

@@ -25,12 +25,17 @@ from pyspark.sql import functions as F
 from tracklake.operators import marts, staging
 from tracklake.schemas import RAW_RECORDS, RUN_KEY, TYPE_KEY
 
+BATCH_BYTES = 1 << 30
 
-def raw_record_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw records of the Parquet files of ``folder`` as a stream, oldest file first."""
+
+def raw_record_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Raw records of the Parquet files of ``folder`` as a stream, oldest file first.
+
+    A micro-batch takes up to ``batch_bytes`` of files, however many they are.
+    """
     return (
         spark.readStream.schema(RAW_RECORDS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", "36500d")
         .parquet(folder)
     )
