@@ -240,3 +240,10 @@ def test_stray_quotes_are_read_as_python_reads_them(spark, split_bytes):
         assert got == {(path, i): row for path, text in STRAY.items() for i, row in enumerate(_python_rows(text), 1)}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_lines_are_scanned_for_the_rows_and_the_split_totals_only(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    write_landing(root, ODD)
+    numbered = landing.number_lines(landing.read_file_lines(spark, root, [(path, ";") for path in ODD]))
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 2

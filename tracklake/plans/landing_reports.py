@@ -8,7 +8,6 @@ DataFrame.  They share one parse of the files (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +40,8 @@ class LandingRead:
         self.files = files
         # One row per (file, delimiter): file metadata, not records.
         pairs = [(r.source_path, r.delimiter) for r in files.filter(F.col("byte_size") > 0).select(*landing.FILE).collect()]
-        rows, facts = landing.parse_files(landing.read_file_lines(spark, landing_root, pairs))
-        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        self.facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows, facts = landing.parse_files(landing.read_file_lines(spark, landing_root, pairs))
+        self.facts = facts.checkpoint()
 
     def readable(self) -> DataFrame:
         """Files that give rows: not zero-byte, no record longer than the header."""
