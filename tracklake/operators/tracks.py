@@ -52,7 +52,7 @@ def vehicle_tracks(staged: DataFrame) -> DataFrame:
     ``path_length`` adds up the metres between neighbouring positions; it is 0 for
     a single position and NULL without any.
     """
-    tracked = staged.where("track_id is not null")
+    tracked = _read_once(staged.where("track_id is not null"))
     placed = _is_position()
     steps = followed(tracked.where(placed))
     steps = steps.select(*tracked.columns, F.coalesce(_metres(), F.lit(0.0)).alias("metres"))
@@ -136,6 +136,17 @@ def _vehicle() -> Column:
     return F.struct("source_file", "track_id")
 
 
+def _read_once(staged: DataFrame) -> DataFrame:
+    """``staged`` with times, places and speeds that are read from the payload once a record.
+
+    Spark moves a filter on a column below the column's own expression and repeats
+    that in it, here the parsing of the payload.  It can't do so with exploded values.
+    """
+    measures = ["observed_at", "latitude", "longitude", "observed_speed"]
+    others = [name for name in staged.columns if name not in measures]
+    return staged.select(*others, F.explode_outer(F.array(F.struct(*measures))).alias("_read")).select(*others, "_read.*")
+
+
 def _is_position() -> Column:
     return reduce(Column.__and__, (F.col(name).isNotNull() for name in ("observed_at", "latitude", "longitude")))
 
