@@ -39,7 +39,7 @@ def distance_traveled(staged: DataFrame) -> DataFrame:
 
 def traffic_by_interval(staged: DataFrame, interval: str = "15 minutes") -> DataFrame:
     """Vehicles and mean speed per area, run and interval of the written time, whatever the session's time zone."""
-    timed = _started(staged.where("observed_at is not null"), interval, "interval_start")
+    timed = _started(_read_once(staged).where("observed_at is not null"), interval, "interval_start")
     return timed.groupBy("area", "run_identifier", "interval_start").agg(
         F.count_distinct(F.when(F.col("track_id").isNotNull(), _vehicle())).alias("vehicle_count"),
         exact_mean("observed_speed").alias("average_observed_speed"),
@@ -75,7 +75,7 @@ def traffic_map(staged: DataFrame, decimals: int = 3) -> DataFrame:
     A cell is named by its south-west corner, latitude and longitude rounded down
     to ``decimals``.  The way from a position to the next one counts where it starts.
     """
-    steps = _started(followed(staged.where("track_id is not null").where(_is_position())), "1 hour", "hour_start")
+    steps = _started(followed(_read_once(staged.where("track_id is not null")).where(_is_position())), "1 hour", "hour_start")
     corner = lambda name: F.floor(name, F.lit(decimals)).cast(f"decimal(18,{decimals})").alias(f"cell_{name}")
     seconds = _seconds(F.col("next.observed_at") - F.col("observed_at"))
     cells = steps.groupBy("area", "run_identifier", "hour_start", corner("latitude"), corner("longitude")).agg(
