@@ -118,7 +118,7 @@ def test_reports_equal_their_sql(spark, odd_dir, job, sql):
     assert_same_rows(getattr(jobs, job)(spark, odd_dir), duckdb_rows(odd_dir, statement(f"operators/{sql}.sql")))
 
 
-@pytest.mark.parametrize("job", [tracks.vehicle_tracks, tracks.traffic_map, tracks.traffic_by_interval])
+@pytest.mark.parametrize("job", [tracks.vehicle_tracks, tracks.traffic_map, tracks.traffic_by_interval, tracks.resampled_tracks])
 def test_filters_do_not_parse_payloads_again(spark, capsys, job):
     job(staging.stg_trajectory_records(raw_frame(spark, _rows()))).explain()
     parsing = [line for line in capsys.readouterr().out.splitlines() if "from_json" in line]

@@ -96,7 +96,8 @@ def resampled_tracks(staged: DataFrame) -> DataFrame:
     """
     speed = F.col("observed_speed")
     first = F.min(F.struct("row_number", "latitude", "longitude", speed.isNull().alias("slow"), speed)).alias("p")
-    points = staged.where("track_id is not null").where(_is_position()).groupBy(*TRACK_KEY, "observed_at").agg(first)
+    read = _read_once(staged.where("track_id is not null"))
+    points = read.where(_is_position()).groupBy(*TRACK_KEY, "observed_at").agg(first)
     steps = followed(points.select(*TRACK_KEY, "observed_at", "p.row_number", "p.latitude", "p.longitude", "p.observed_speed"))
 
     second = F.expr("interval 1 second")
