@@ -92,6 +92,13 @@ def test_unreadable_loads_leave_and_come_back(spark, tmp_path, monkeypatch):
     assert {r.source_file: r.status for r in summary.collect()} == {"bad.csv": "loaded", "day.csv": "loaded", "good.csv": "skipped"}
 
 
+def test_records_of_removed_loads_are_not_shuffled(spark, capsys):
+    rows = raw_frame(spark, _loads()).checkpoint()
+    picked = commits.records_of(rows.where("source_file = 'a.csv'").checkpoint(), rows)
+    picked.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out and picked.count() == 6
+
+
 def test_failed_arrivals_are_set_aside_once(spark, tmp_path):
     landing, root, checkpoint = (str(tmp_path / name) for name in ("landing", "warehouse", "checkpoint"))
     good = f"{FIELDS}\n1;car;1;1;9;38;5;0;0;2026-01-01T00:00:00"

@@ -68,7 +68,7 @@ def retract_unreadable_loads(spark: SparkSession, warehouse_root: str) -> DataFr
     loads = checked.groupBy(*LOAD_KEY).agg(F.count(F.lit(1)).alias("removed_records"), F.count_if(fails).alias("bad_records"))
     removed = loads.where("bad_records > 0").checkpoint()
     (
-        records.join(removed.select(*LOAD_KEY), LOAD_KEY, "left_semi")
+        records_of(removed, records)
         .hint("rebalance", *LOAD_KEY)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -77,3 +77,8 @@ def retract_unreadable_loads(spark: SparkSession, warehouse_root: str) -> DataFr
     )
     raw_layer.remove_loads(removed, warehouse_root)
     return removed
+
+
+def records_of(loads: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``records`` of ``loads``, picked where they are read: shuffled by load, a large one would meet in one task."""
+    return records.join(F.broadcast(loads.select(*LOAD_KEY)), LOAD_KEY, "left_semi")
