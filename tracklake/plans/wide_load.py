@@ -52,12 +52,15 @@ def load_wide_recordings(lines: DataFrame, warehouse_root: str, run: str = "manu
     # The samples keep their file's name as it is, so it can carry the line's id along.
     pending = lines.join(files, "source_file", "left_semi").withColumn("source_file", F.struct("source_file", "line_id"))
     samples = wide.wide_to_narrow_records(pending).select("source_file.*", "line_number", "sample_index", "elapsed_seconds", *_COLUMNS)
+    # Ordering reads its input twice, so the samples are cut out of their lines once and stored.
+    samples = samples.checkpoint()
     numbered = positions(samples, ["source_file"], [F.col("line_number"), F.col("line_id"), F.col("sample_index")], "row_number")
     elapsed = F.make_dt_interval(secs=F.round("elapsed_seconds", 6).cast("decimal(18,6)"))
-    time = F.date_format(recording_start(F.col("source_file")) + elapsed, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    time = F.date_format(F.col("started_at") + elapsed, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     texts = [F.coalesce(column.cast("string"), F.lit("")) for column in (*map(F.col, _COLUMNS), time)]
     payload = F.create_map(*[part for name, text in zip(STANDARD_FIELDS, texts, strict=True) for part in (F.lit(name), text)])
-    records = numbered.join(files, "source_file").select(
+    started = files.withColumn("started_at", recording_start(F.col("source_file")))
+    records = numbered.join(started, "source_file").select(
         *LOAD_KEY,
         F.lit(None).cast("date").alias("dataset_date"),
         F.lit(None).cast("string").alias("area"),
